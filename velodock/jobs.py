@@ -125,9 +125,11 @@ def feed_fetch_health(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_if(F.col("kind") == "good").alias("good"),
         F.count_if(F.col("kind") != "good").alias("failed"))
     landed = landed_bodies(lg.polls()).select(
-        "source", "feed_id", F.col("created_date").alias("run_date"),
-        F.col("poll_id").alias("landed_poll_id"))
-    return (counts.join(landed, ["source", "feed_id", "run_date"], "left")
+        F.col("source").alias("_src"), F.col("feed_id").alias("_feed"),
+        F.col("created_date").alias("_day"), F.col("poll_id").alias("landed_poll_id"))
+    cond = ((F.col("source") == F.col("_src")) & F.col("feed_id").eqNullSafe(F.col("_feed"))
+            & (F.col("run_date") == F.col("_day")))
+    return (counts.join(landed, cond, "left")
             .select("feed_id", "run_date", "attempts", "good", "failed", "landed_poll_id"))
 
 

@@ -12,7 +12,58 @@ from __future__ import annotations
 from importlib import resources
 
 # Job name -> SQL file computing the same rows.
-ORACLE_FILES: dict[str, str] = {}
+ORACLE_FILES: dict[str, str] = {
+    "anchored_snapshot": "anchored_snapshot.sql",
+    "avg_bikes_by_station": "avg_bikes_by_station.sql",
+    "avg_by_station": "avg_by_station.sql",
+    "backfill_history": "backfill_history.sql",
+    "city_aggregate_join": "city_aggregate_join.sql",
+    "city_code_lookup": "city_code_lookup.sql",
+    "city_name_map": "city_name_map.sql",
+    "column_default": "column_default.sql",
+    "conform_schema": "conform_schema.sql",
+    "consolidate_cities": "consolidate_cities.sql",
+    "consolidate_statements": "consolidate_statements.sql",
+    "consolidate_stations": "consolidate_stations.sql",
+    "constant_columns": "constant_columns.sql",
+    "date_partition_label": "date_partition_label.sql",
+    "dedup_keep_first": "dedup_keep_first.sql",
+    "dim_city": "dim_city.sql",
+    "dim_station": "dim_station.sql",
+    "distinct_rows": "distinct_rows.sql",
+    "docks_available_by_city": "docks_available_by_city.sql",
+    "docks_available_by_city_daily": "docks_available_by_city_daily.sql",
+    "fact_station_statement": "fact_station_statement.sql",
+    "feed_fetch_health": "feed_fetch_health.sql",
+    "flatten_nested": "flatten_nested.sql",
+    "foreign_key_check": "foreign_key_check.sql",
+    "invalid_body_report": "invalid_body_report.sql",
+    "latest_snapshot": "latest_snapshot.sql",
+    "lower_name": "lower_name.sql",
+    "max_snapshot_date": "max_snapshot_date.sql",
+    "missing_feed_skip": "missing_feed_skip.sql",
+    "name_in_list": "name_in_list.sql",
+    "not_null_check": "not_null_check.sql",
+    "null_code_rows": "null_code_rows.sql",
+    "primary_key_check": "primary_key_check.sql",
+    "raw_json_scan": "raw_json_scan.sql",
+    "raw_landing": "raw_landing.sql",
+    "required_field_check": "required_field_check.sql",
+    "select_rename": "select_rename.sql",
+    "stale_run_report": "stale_run_report.sql",
+    "statement_date_cast": "statement_date_cast.sql",
+    "statement_station_join": "statement_station_join.sql",
+    "station_aggregate_join": "station_aggregate_join.sql",
+    "station_city_join": "station_city_join.sql",
+    "station_key": "station_key.sql",
+    "stations_city_layout": "stations_city_layout.sql",
+    "stations_commune_layout": "stations_commune_layout.sql",
+    "sum_by_city": "sum_by_city.sql",
+    "table_scan": "table_scan.sql",
+    "union_feeds": "union_feeds.sql",
+    "unmatched_commune_stations": "unmatched_commune_stations.sql",
+    "valid_city_code": "valid_city_code.sql",
+}
 
 
 def _read(name: str) -> str:
