@@ -57,6 +57,15 @@ def classify_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def wall_clock(ts) -> Column:
+    """A timestamp without time zone from a ``datetime`` or ISO text.
+
+    Fetch logs record UTC wall-clock times without a zone; going through text keeps the
+    session time zone out of the comparison.
+    """
+    return F.lit(str(ts)).cast("timestamp_ntz")
+
+
 def landed_bodies(polls: DataFrame, cutoff=None) -> DataFrame:
     """Bodies to land: one per (source, feed_id, created_date).
 
@@ -65,23 +74,36 @@ def landed_bodies(polls: DataFrame, cutoff=None) -> DataFrame:
     ``fetched_at``: late-evening fetches received after midnight belong to their run.
     """
     if cutoff is not None:
-        polls = polls.where(F.col("landed_at") <= F.lit(cutoff).cast("timestamp"))
+        polls = polls.where(F.col("landed_at") <= wall_clock(cutoff))
     good = polls.where(poll_kind() == F.lit(GOOD))
     return (
         good.groupBy("source", "feed_id", F.col("run_date").alias("created_date"))
-        .agg(F.max_by(F.struct("poll_id", "body"),
+        .agg(F.max_by(F.struct("poll_id", "fetched_at", "body"),
                       F.struct("fetched_at", "poll_id")).alias("w"))
-        .select("source", "feed_id", "created_date",
-                F.col("w.poll_id").alias("poll_id"), F.col("w.body").alias("body"))
+        .select("source", "feed_id", "created_date", "w.poll_id", "w.fetched_at", "w.body")
     )
 
 
+def merge_landed(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Keep, per (source, feed, day), the later of the stored and incoming bodies.
+
+    The same rule as ``landed_bodies``, so folding fetches in any order or grouping
+    gives the same landing as one pass over all of them.
+    """
+    cols = ["source", "feed_id", "created_date", "poll_id", "fetched_at", "body"]
+    both = stored.select(*cols).unionByName(incoming.select(*cols))
+    return (both.groupBy("source", "feed_id", "created_date")
+            .agg(F.max_by(F.struct("poll_id", "fetched_at", "body"),
+                          F.struct("fetched_at", "poll_id")).alias("w"))
+            .select("source", "feed_id", "created_date", "w.poll_id", "w.fetched_at", "w.body"))
+
+
 def landing_folder_frame(landed: DataFrame) -> DataFrame:
     """Rows as stored in the landing folder: partitioned by day label and feed label."""
     feed = F.coalesce(F.col("feed_id").cast("string"), F.col("source"))
     return landed.select(
         date_label("created_date").alias("created_date"), feed.alias("feed"),
-        "source", "feed_id", "poll_id", "body")
+        "source", "feed_id", "poll_id", "fetched_at", "body")
 
 
 def write_landing(landed: DataFrame, path: str) -> None:
@@ -98,9 +120,10 @@ def write_landing(landed: DataFrame, path: str) -> None:
 
 
 def read_landing(spark, path: str) -> DataFrame:
-    """Read the landing folder back as (source, feed_id, created_date, poll_id, body)."""
+    """Read the landing folder back as (source, feed_id, created_date, poll_id,
+    fetched_at, body)."""
     df = spark.read.schema(
-        "source string, feed_id bigint, poll_id bigint, body string, "
+        "source string, feed_id bigint, poll_id bigint, fetched_at timestamp_ntz, body string, "
         "created_date string, feed string").parquet(path)
     return df.select("source", "feed_id", F.to_date("created_date").alias("created_date"),
-                     "poll_id", "body")
+                     "poll_id", "fetched_at", "body")
