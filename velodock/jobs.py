@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from velodock.functions import date_label, midnight, statement_date
 from velodock.operators.checks import duplicate_keys, null_counts, orphans
 from velodock.operators.dedup import keep_first
-from velodock.operators.snapshots import anchored_snapshot, latest_snapshot
+from velodock.operators import snapshots as S
 from velodock.plans import analytics as A
 from velodock.plans import consolidate as C
 from velodock.plans.backfill import backfill
 from velodock.plans.daily import daily_refresh as run_daily_refresh
 from velodock.plans.rerun import history_before, same_day_rerun as run_same_day_rerun
 from velodock.session import new_work_dir
+from velodock.sources.http import fetch_feeds
 from velodock.sources.landing import classify_polls, landed_bodies, read_landing, write_landing
 from velodock.sources.polls import REGISTRY_SOURCE, FetchLogs, read_fetch_logs
 from velodock.sources.records import station_bodies, station_records
@@ -96,6 +97,12 @@ def last_run_date(spark: SparkSession, source_dir: str) -> dt.date:
 
 # ----------------------------------------------------------------------------- landing
 
+def feed_source(spark: SparkSession, source_dir: str, registry_url: str | None = None,
+                timeout: float = 10.0) -> DataFrame:
+    """Fetch every manifest feed's export (and the registry, given its URL) over HTTP."""
+    return fetch_feeds(logs(spark, source_dir).feeds, registry_url, timeout)
+
+
 def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land one verbatim body per feed and day (registry: null feed_id) and read it back."""
     path = new_work_dir(spark, "landing")
@@ -335,13 +342,15 @@ def column_default(spark: SparkSession, source_dir: str, run_date=None) -> DataF
     return FACT_STATION_STATEMENT.conform(facts, defaults={"created_date": F.lit(day)})
 
 
-def latest_snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return latest_snapshot(_tables(spark, source_dir)["consolidate_station"])
+def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Station snapshot rows at the table's single greatest day."""
+    return S.latest_snapshot(_tables(spark, source_dir)["consolidate_station"])
 
 
-def anchored_snapshot_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+def anchored_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts dated on the latest station snapshot day."""
     t = _tables(spark, source_dir)
-    return anchored_snapshot(t["fact_station_statement"], t["consolidate_station"])
+    return S.anchored_snapshot(t["fact_station_statement"], t["consolidate_station"])
 
 
 def valid_city_code(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -368,7 +377,7 @@ def max_snapshot_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sum_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    return A.sum_by_city(anchored_snapshot(t["fact_station_statement"], t["consolidate_station"]))
+    return A.sum_by_city(S.anchored_snapshot(t["fact_station_statement"], t["consolidate_station"]))
 
 
 def city_aggregate_join(spark: SparkSession, source_dir: str) -> DataFrame:
