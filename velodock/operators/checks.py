@@ -48,3 +48,24 @@ def require_none(violations: DataFrame, what: str) -> None:
 
 def require_zero_nulls(counts: DataFrame, what: str) -> None:
     require_none(counts.where(F.col("null_rows") > 0), what)
+
+
+def violations(checks: list[tuple[str, DataFrame]]) -> DataFrame:
+    """All violations of several checks as (check, detail) rows, in one plan.
+
+    Evaluating the union once runs every check in a single job instead of one job per
+    check.
+    """
+    out = None
+    for name, df in checks:
+        rows = df.select(F.lit(name).alias("check"),
+                         F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("detail"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def require_no_violations(checks: list[tuple[str, DataFrame]]) -> None:
+    """Raise ``IntegrityError`` listing a few violations if any check finds one."""
+    found = violations(checks).limit(10).collect()
+    if found:
+        raise IntegrityError("; ".join(f"{r.check}: {r.detail}" for r in found))

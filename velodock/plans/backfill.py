@@ -17,12 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from velodock.operators.checks import (
     duplicate_keys,
     null_counts,
     orphans,
-    require_none,
-    require_zero_nulls,
+    require_no_violations,
 )
 from velodock.plans.history import History
 from velodock.sources.landing import landed_bodies, read_landing, write_landing
@@ -31,16 +32,23 @@ from velodock.tables import ALL_TABLES, BY_NAME
 from velodock.warehouse import Warehouse
 
 
-def check_tables(tables: dict[str, DataFrame]) -> None:
-    """Refuse a write whose rows break a NOT NULL, key or foreign-key constraint."""
+def table_checks(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]:
+    """NOT NULL, key and foreign-key checks of the six tables, as violation frames."""
+    checks = []
     for spec in ALL_TABLES:
         df = tables[spec.name]
-        require_zero_nulls(null_counts(df, spec.name, spec.required),
-                           f"null in a required column of {spec.name}")
-        require_none(duplicate_keys(df, spec.key), f"repeated key in {spec.name}")
+        checks.append((f"null in {spec.name}",
+                       null_counts(df, spec.name, spec.required).where(F.col("null_rows") > 0)))
+        checks.append((f"repeated key in {spec.name}", duplicate_keys(df, spec.key)))
         for column, parent, parent_key in spec.foreign_keys:
-            require_none(orphans(df, tables[parent], column, parent_key),
-                         f"{spec.name}.{column} missing from {parent}")
+            checks.append((f"{spec.name}.{column} missing from {parent}",
+                           orphans(df.select(column), tables[parent], column, parent_key)))
+    return checks
+
+
+def check_tables(tables: dict[str, DataFrame]) -> None:
+    """Refuse a write whose rows break a NOT NULL, key or foreign-key constraint."""
+    require_no_violations(table_checks(tables))
 
 
 def land(spark: SparkSession, logs: FetchLogs, warehouse: Warehouse, cutoff=None) -> DataFrame:
@@ -52,7 +60,6 @@ def land(spark: SparkSession, logs: FetchLogs, warehouse: Warehouse, cutoff=None
 def backfill(spark: SparkSession, logs: FetchLogs, warehouse: Warehouse,
              cutoff=None, check: bool = True) -> None:
     """Land, consolidate and build the star schema for every run date in ``logs``."""
-    warehouse.declare()
     landed = land(spark, logs, warehouse, cutoff)
     history = History(logs, persist=True, landed=landed)
     try:

@@ -60,8 +60,19 @@ class Warehouse:
         for name, df in self.tables().items():
             df.createOrReplaceTempView(name)
 
+    @staticmethod
+    def _layout(spec: TableSpec, df: DataFrame) -> DataFrame:
+        """Rows arranged for a partitioned write.
+
+        The rebalance hint shuffles rows by day so each day is written by few tasks
+        (no file per task and day), while adaptive execution still splits a day too
+        large for one task and merges small ones.
+        """
+        df = df.select(*spec.columns)
+        return df.hint("rebalance", spec.partition_by) if spec.partition_by else df
+
     def _write(self, spec: TableSpec, df: DataFrame, mode: str) -> None:
-        writer = df.select(*spec.columns).write.mode(mode)
+        writer = self._layout(spec, df).write.mode(mode)
         if spec.partition_by:
             writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(spec.partition_by)
         writer.parquet(self.path(spec.name))
@@ -69,7 +80,7 @@ class Warehouse:
     def replace_all(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (which must not read this table)."""
         spec = self.spec(table)
-        writer = df.select(*spec.columns).write.mode("overwrite")
+        writer = self._layout(spec, df).write.mode("overwrite")
         if spec.partition_by:
             writer = writer.option("partitionOverwriteMode", "static").partitionBy(spec.partition_by)
         writer.parquet(self.path(table))
