@@ -477,13 +477,20 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date=None, cutoff=No
     return run_daily_refresh(spark, lg, wh, day, cutoff)
 
 
-def _rerun(spark, source_dir, run_date, first_cutoff, second_cutoff) -> Warehouse:
+def _rerun(spark, source_dir, run_date, first_cutoff, second_cutoff) -> tuple:
+    """Warehouse after a day run twice, built once per session and parameters."""
     lg = logs(spark, source_dir)
     day = run_date or last_run_date(spark, source_dir)
     if first_cutoff is None:
         first_cutoff = dt.datetime.combine(day, dt.time(12, 0))
-    wh = Warehouse(spark, new_work_dir(spark, "rerun"))
-    run_same_day_rerun(spark, lg, wh, day, first_cutoff, second_cutoff)
+    key = ("rerun", spark.sparkContext.applicationId, os.path.abspath(source_dir),
+           _fingerprint(source_dir), str(day), str(first_cutoff), str(second_cutoff))
+    with _LOCK:
+        wh = _BUILT.get(key)
+        if wh is None:
+            wh = Warehouse(spark, new_work_dir(spark, "rerun"))
+            run_same_day_rerun(spark, lg, wh, day, first_cutoff, second_cutoff)
+            _BUILT[key] = wh
     return wh, day
 
 
