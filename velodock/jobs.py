@@ -164,6 +164,26 @@ def missing_feed_skip(spark: SparkSession, source_dir: str) -> DataFrame:
     return expected.join(landed, cond, "left_anti").select("run_date", "feed_id", "reason")
 
 
+def feed_latency_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed (null: registry) and run date, how late the landed body reached landing.
+
+    ``delay_seconds`` is ``landed_at - fetched_at`` of the landed fetch; days whose body
+    arrived long after the fetch are the ones a daily run can miss.
+    """
+    lg = logs(spark, source_dir)
+    polls = lg.polls()
+    landed = landed_bodies(polls).select(
+        F.col("source").alias("_src"), F.col("poll_id").alias("_pid"), "created_date")
+    timing = polls.select("source", "poll_id", "feed_id", "fetched_at", "landed_at") \
+        .dropDuplicates(["source", "poll_id"])
+    joined = timing.join(landed, (F.col("source") == F.col("_src"))
+                         & (F.col("poll_id") == F.col("_pid")))
+    # Difference of wall-clock times without a zone: no session time zone is involved.
+    delay = F.timestamp_diff("SECOND", F.col("fetched_at"), F.col("landed_at"))
+    return joined.select("feed_id", F.col("created_date").alias("run_date"), "poll_id",
+                         "fetched_at", "landed_at", delay.cast("bigint").alias("delay_seconds"))
+
+
 # ----------------------------------------------------------------------------- records
 
 def raw_json_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -402,6 +422,11 @@ def docks_available_by_city_daily(spark: SparkSession, source_dir: str,
                                            t["consolidate_station"], runs, names)
 
 
+def station_empty_full_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per run date and city: stations read, empty (no bike) and full (no free dock)."""
+    return A.station_empty_full_report(_tables(spark, source_dir)["fact_station_statement"])
+
+
 def avg_by_station(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.avg_by_station(_tables(spark, source_dir)["fact_station_statement"])
 

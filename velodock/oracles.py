@@ -35,6 +35,7 @@ ORACLE_FILES: dict[str, str] = {
     "docks_available_by_city_daily": "docks_available_by_city_daily.sql",
     "fact_station_statement": "fact_station_statement.sql",
     "feed_fetch_health": "feed_fetch_health.sql",
+    "feed_latency_report": "feed_latency_report.sql",
     "flatten_nested": "flatten_nested.sql",
     "foreign_key_check": "foreign_key_check.sql",
     "invalid_body_report": "invalid_body_report.sql",
@@ -55,6 +56,7 @@ ORACLE_FILES: dict[str, str] = {
     "statement_station_join": "statement_station_join.sql",
     "station_aggregate_join": "station_aggregate_join.sql",
     "station_city_join": "station_city_join.sql",
+    "station_empty_full_report": "station_empty_full_report.sql",
     "station_key": "station_key.sql",
     "stations_city_layout": "stations_city_layout.sql",
     "stations_commune_layout": "stations_commune_layout.sql",

@@ -188,10 +188,22 @@ def unmatched_commune_stations(runs: DataFrame, statements: DataFrame, stations:
                                   for c in cols]))
 
 
+def station_empty_full_report(facts: DataFrame) -> DataFrame:
+    """Per run date and city: stations read, stations with no bike, with no free dock.
+
+    A partial aggregate over the fact table; unknown (null) counts are neither empty
+    nor full.
+    """
+    return (facts.groupBy(F.col("created_date").alias("run_date"), "city_id")
+            .agg(F.count(F.lit(1)).alias("stations"),
+                 F.count_if(F.col("bicycle_available") == 0).alias("empty"),
+                 F.count_if(F.col("bicycle_docks_available") == 0).alias("full")))
+
+
 __all__ = [
     "DEFAULT_CITIES", "anchored_snapshot", "avg_bikes_by_station", "avg_by_station",
     "city_aggregate_join", "docks_available_by_city", "docks_available_by_city_daily",
     "latest_snapshot", "lower_city_names", "max_date", "max_snapshot_dates", "name_in_list",
-    "stale_run_report", "station_aggregate_join", "station_city_join",
+    "stale_run_report", "station_aggregate_join", "station_empty_full_report", "station_city_join",
     "statement_station_join", "sum_by_city", "unmatched_commune_stations", "valid_city_code",
 ]
