@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB does.
+"""Every job that has independent DuckDB SQL returns the same rows as that SQL.
 
 The SQL files under ``velodock/sql`` state each result directly from the fetch logs with
 DuckDB's JSON functions; they share no code with the Spark jobs.

@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what several jobs return.
+"""Independent DuckDB SQL stating what several jobs return.
 
 Each ``.sql`` file in ``velodock/sql`` computes one result directly from the
 ``feeds``, ``feed_polls`` and ``registry_polls`` tables (registered as views) with
