@@ -10,9 +10,11 @@ shared working folder (``spark.checkpoint.dir``) and then reused.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import threading
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from velodock.plans import consolidate as C
 from velodock.plans.backfill import backfill
 from velodock.plans.daily import daily_refresh as run_daily_refresh
 from velodock.plans.rerun import history_before, same_day_rerun as run_same_day_rerun
-from velodock.session import new_work_dir
+from velodock.session import new_work_dir, shared_root
 from velodock.sources.http import fetch_feeds
 from velodock.sources.landing import classify_polls, landed_bodies, read_landing, write_landing
 from velodock.sources.polls import REGISTRY_SOURCE, FetchLogs, read_fetch_logs
@@ -53,15 +55,31 @@ def logs(spark: SparkSession, source_dir: str) -> FetchLogs:
     return read_fetch_logs(spark, source_dir)
 
 
+def _complete(spark: SparkSession, marker: str, stamp: str) -> bool:
+    try:
+        return any(r.value == stamp for r in spark.read.text(marker).collect())
+    except AnalysisException:
+        return False
+
+
 def built_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse after a backfill of ``source_dir``, built once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir),
-           _fingerprint(source_dir))
+    """The warehouse after a backfill of ``source_dir``, built once and then reused.
+
+    The build lives under the shared root in a folder named after the source folder and
+    its files' sizes and times; a marker written after the backfill finished lets later
+    sessions reuse it.
+    """
+    fingerprint = _fingerprint(source_dir)
+    key = (os.path.abspath(source_dir), fingerprint)
     with _LOCK:
         wh = _BUILT.get(key)
         if wh is None:
-            wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-            backfill(spark, logs(spark, source_dir), wh)
+            stamp = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
+            wh = Warehouse(spark, f"{shared_root(spark)}/warehouse-{stamp}")
+            marker = f"{wh.root}/_built"
+            if not _complete(spark, marker, stamp):
+                backfill(spark, logs(spark, source_dir), wh)
+                spark.createDataFrame([(stamp,)], "value string").write.mode("overwrite").text(marker)
             _BUILT[key] = wh
         return wh
 
