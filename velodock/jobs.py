@@ -2,9 +2,10 @@
 
 Each public function takes ``(spark, source_dir)``, where ``source_dir`` holds the
 ``feeds``, ``feed_polls`` and ``registry_polls`` Parquet tables, and returns a DataFrame.
-Jobs about the landed bodies compute from the logs directly; jobs "after the backfill"
-read the stored warehouse, which is built once per session and source folder under the
-shared working folder (``spark.checkpoint.dir``) and then reused.
+Jobs about fetches (health, invalid bodies, landing) compute from the logs directly;
+jobs about landed bodies and the six tables read the stored warehouse, which is built
+once per source folder under the shared working folder (``spark.checkpoint.dir``) and
+then reused.
 """
 
 from __future__ import annotations
