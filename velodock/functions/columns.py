@@ -11,6 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -18,16 +21,19 @@ def _col(c: Column | str) -> Column:
 def as_count(text: Column | str) -> Column:
     """Integer count from JSON leaf text.
 
-    ``12``, ``"12"``, ``12.0`` and ``"12.0"`` all give 12; null, non-numeric text and
-    values outside the integer range give null.  Fractions are truncated toward zero.
-    The detour through a decimal accepts ``12.0``, which a direct integer cast rejects.
+    ``12``, ``"12"``, ``12.0`` and ``"12.0"`` all give 12; null, non-numeric text, values
+    with a fraction and values outside the integer range give null.
     """
-    return _col(text).try_cast("decimal(38,6)").try_cast("int")
+    value = _col(text).try_cast("decimal(38,18)")
+    return F.when(value == F.floor(value), value.try_cast("int"))
 
 
 def as_double(text: Column | str) -> Column:
-    """Double from a JSON number or numeric text; anything else gives null."""
-    return _col(text).try_cast("double")
+    """Double from a JSON number or decimal numeric text; anything else gives null.
+
+    A cast alone would also take ``NaN``, ``Infinity`` and Java's ``1.5d``.
+    """
+    return F.when(_col(text).rlike(_DECIMAL), _col(text).try_cast("double"))
 
 
 def as_float(text: Column | str) -> Column:

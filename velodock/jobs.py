@@ -2,20 +2,18 @@
 
 Each public function takes ``(spark, source_dir)``, where ``source_dir`` holds the
 ``feeds``, ``feed_polls`` and ``registry_polls`` Parquet tables, and returns a DataFrame.
-Jobs about fetches (health, invalid bodies, landing) compute from the logs directly;
-jobs about landed bodies and the six tables read the stored warehouse, which is built
-once per source folder under the shared working folder (``spark.checkpoint.dir``) and
-then reused.
+Jobs about fetches and about landed bodies compute from the logs directly.  Jobs about the
+six tables need a built warehouse: they make one in a new folder under the shared working
+folder (``spark.checkpoint.dir``) and use it again as long as the session lasts and the logs
+hold the same fetches.  To run them over a warehouse of your own, call the functions of
+``velodock.plans`` with its tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
 import threading
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,61 +26,57 @@ from velodock.plans import consolidate as C
 from velodock.plans.backfill import backfill
 from velodock.plans.daily import daily_refresh as run_daily_refresh
 from velodock.plans.rerun import history_before, same_day_rerun as run_same_day_rerun
-from velodock.session import new_work_dir, shared_root
-from velodock.sources.http import fetch_feeds
-from velodock.sources.landing import classify_polls, landed_bodies, read_landing, write_landing
+from velodock.plans import readings as R
+from velodock.session import new_work_dir
+from velodock.sources.http import REGISTRY_URL, fetch_feeds
+from velodock.sources.landing import (
+    GOOD,
+    classify_polls,
+    landed_bodies,
+    read_landing,
+    winning_polls,
+    write_landing,
+)
 from velodock.sources.polls import REGISTRY_SOURCE, FetchLogs, read_fetch_logs
 from velodock.sources.records import station_bodies, station_records
-from velodock.tables import ALL_TABLES, FACT_STATION_STATEMENT
+from velodock.tables import ALL_TABLES, CONSOLIDATE_STATION, FACT_STATION_STATEMENT
 from velodock.warehouse import Warehouse
 
 _LOCK = threading.Lock()
 _BUILT: dict[tuple, Warehouse] = {}
 
 
-def _fingerprint(source_dir: str) -> tuple:
-    parts = []
-    for name in ("feeds", "feed_polls", "registry_polls"):
-        path = f"{source_dir.rstrip('/')}/{name}.parquet"
-        try:
-            st = os.stat(path)
-            parts.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            parts.append((name, None, None))
-    return tuple(parts)
-
-
 def logs(spark: SparkSession, source_dir: str) -> FetchLogs:
     return read_fetch_logs(spark, source_dir)
 
 
-def _complete(spark: SparkSession, marker: str, stamp: str) -> bool:
-    try:
-        return any(r.value == stamp for r in spark.read.text(marker).collect())
-    except AnalysisException:
-        return False
+def _content(lg: FetchLogs) -> tuple:
+    """What the logs hold: a digest of the manifest and of all fetches but their bodies.
 
+    Fetches equal in ``poll_id`` are copies, so their ids and times tell the bodies apart.
+    """
+    def digest(df: DataFrame) -> DataFrame:
+        return df.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"))
 
-def built_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    """The warehouse after a backfill of ``source_dir``, built once and then reused.
+    polls = lg.polls().drop("body")
+    return tuple(tuple(r) for r in digest(lg.feeds).unionAll(digest(polls)).collect())
 
-    The build lives under the shared root in a folder named after the source folder and
-    its files' sizes and times; a marker written after the backfill finished lets later
-    sessions reuse it.
-    """
-    fingerprint = _fingerprint(source_dir)
-    key = (os.path.abspath(source_dir), fingerprint)
+
+def _once(spark: SparkSession, source_dir: str, kind: tuple, build) -> Warehouse:
+    """A warehouse built by ``build(logs, warehouse)`` at most once per session and content."""
+    lg = logs(spark, source_dir)
+    key = (spark.sparkContext.applicationId, id(spark), source_dir, _content(lg), *kind)
     with _LOCK:
-        wh = _BUILT.get(key)
-        if wh is None:
-            stamp = hashlib.sha1(repr(key).encode()).hexdigest()[:16]
-            wh = Warehouse(spark, f"{shared_root(spark)}/warehouse-{stamp}")
-            marker = f"{wh.root}/_built"
-            if not _complete(spark, marker, stamp):
-                backfill(spark, logs(spark, source_dir), wh)
-                spark.createDataFrame([(stamp,)], "value string").write.mode("overwrite").text(marker)
-            _BUILT[key] = wh
-        return wh
+        if key not in _BUILT:
+            warehouse = Warehouse(spark, new_work_dir(spark, kind[0]))
+            build(lg, warehouse)
+            _BUILT[key] = warehouse
+        return _BUILT[key]
+
+
+def built_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse after a backfill of all logs in ``source_dir``."""
+    return _once(spark, source_dir, ("warehouse",), lambda lg, wh: backfill(spark, lg, wh))
 
 
 def _tables(spark, source_dir) -> dict[str, DataFrame]:
@@ -90,48 +84,58 @@ def _tables(spark, source_dir) -> dict[str, DataFrame]:
 
 
 def _landed(spark, source_dir) -> DataFrame:
-    return read_landing(spark, built_warehouse(spark, source_dir).landing_path)
+    return landed_bodies(logs(spark, source_dir).polls())
+
+
+def _runs(spark, source_dir) -> DataFrame:
+    return C.run_dates(winning_polls(logs(spark, source_dir).polls()))
+
+
+def _bodies(spark, source_dir) -> DataFrame:
+    return station_bodies(_landed(spark, source_dir), logs(spark, source_dir).feeds)
 
 
 def _records(spark, source_dir) -> DataFrame:
     """Records of every landed station body (all days, no cutoff)."""
-    return station_records(station_bodies(_landed(spark, source_dir),
-                                          logs(spark, source_dir).feeds))
+    return station_records(_bodies(spark, source_dir))
+
+
+def _run_bodies(spark, source_dir) -> DataFrame:
+    """Landed station bodies of run dates."""
+    return C.only_run_dates(_bodies(spark, source_dir), _runs(spark, source_dir))
 
 
 def _run_records(spark, source_dir) -> DataFrame:
     """Records of landed station bodies on run dates."""
-    landed = _landed(spark, source_dir)
-    bodies = C.only_run_dates(station_bodies(landed, logs(spark, source_dir).feeds),
-                              C.run_dates(landed))
-    return station_records(bodies)
+    return station_records(_run_bodies(spark, source_dir))
 
 
 def last_run_date(spark: SparkSession, source_dir: str) -> dt.date:
     """Greatest run date with a good registry fetch (the default date of daily jobs)."""
-    landed = landed_bodies(logs(spark, source_dir).polls())
-    row = landed.where(F.col("source") == REGISTRY_SOURCE).agg(F.max("created_date")).first()
-    return row[0]
+    return _runs(spark, source_dir).agg(F.max("run_date")).first()[0]
 
 
 # ----------------------------------------------------------------------------- landing
 
-def feed_source(spark: SparkSession, source_dir: str, registry_url: str | None = None,
+def feed_source(spark: SparkSession, source_dir: str, registry_url: str | None = REGISTRY_URL,
                 timeout: float = 10.0) -> DataFrame:
-    """Fetch every manifest feed's export (and the registry, given its URL) over HTTP."""
+    """Fetch every manifest feed's export and the commune registry over HTTP."""
     return fetch_feeds(logs(spark, source_dir).feeds, registry_url, timeout)
 
 
-def raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land one verbatim body per feed and day (registry: null feed_id) and read it back."""
+def raw_landing(spark: SparkSession, source_dir: str, cutoff=None) -> DataFrame:
+    """Land one verbatim body per feed and day (registry: null feed_id) and read it back.
+
+    ``cutoff`` ignores fetches landed after it.
+    """
     path = new_work_dir(spark, "landing")
-    write_landing(landed_bodies(logs(spark, source_dir).polls()), path)
+    write_landing(landed_bodies(logs(spark, source_dir).polls(), cutoff), path)
     return read_landing(spark, path).select("feed_id", "created_date", "poll_id", "body")
 
 
 def date_partition_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Folder label (yyyy-MM-dd) of each landed body's day."""
-    return _landed(spark, source_dir).select(
+    return winning_polls(logs(spark, source_dir).polls()).select(
         "feed_id", "created_date", date_label("created_date").alias("label"))
 
 
@@ -143,20 +147,16 @@ def invalid_body_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def feed_fetch_health(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Per feed (null: registry) and run date: attempts, good and failed fetches."""
-    lg = logs(spark, source_dir)
-    polls = classify_polls(lg.polls())
-    counts = polls.groupBy("source", "feed_id", "run_date").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(F.col("kind") == "good").alias("good"),
-        F.count_if(F.col("kind") != "good").alias("failed"))
-    landed = landed_bodies(lg.polls()).select(
-        F.col("source").alias("_src"), F.col("feed_id").alias("_feed"),
-        F.col("created_date").alias("_day"), F.col("poll_id").alias("landed_poll_id"))
-    cond = ((F.col("source") == F.col("_src")) & F.col("feed_id").eqNullSafe(F.col("_feed"))
-            & (F.col("run_date") == F.col("_day")))
-    return (counts.join(landed, cond, "left")
-            .select("feed_id", "run_date", "attempts", "good", "failed", "landed_poll_id"))
+    """Per feed (null: registry) and run date: attempts, good and failed fetches, and the
+    fetch that lands."""
+    good = F.col("kind") == GOOD
+    return (classify_polls(logs(spark, source_dir).polls())
+            .groupBy("source", "feed_id", "run_date")
+            .agg(F.count("*").alias("attempts"), F.count_if(good).alias("good"),
+                 F.count_if(~good).alias("failed"),
+                 F.max(F.when(good, F.struct("fetched_at", "poll_id"))).alias("w"))
+            .select("feed_id", "run_date", "attempts", "good", "failed",
+                    F.col("w.poll_id").alias("landed_poll_id")))
 
 
 def missing_feed_skip(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,7 +177,7 @@ def missing_feed_skip(spark: SparkSession, source_dir: str) -> DataFrame:
         polls.agg(F.min("run_date").alias("a"), F.max("run_date").alias("b")).select(
             F.explode(F.sequence("a", "b")).alias("run_date"),
             F.lit(None).cast("bigint").alias("feed_id"), F.lit("registry").alias("reason")))
-    landed = landed_bodies(polls).select(
+    landed = winning_polls(polls).select(
         F.col("created_date").alias("_day"), F.col("feed_id").alias("_feed"))
     cond = (F.col("run_date") == F.col("_day")) & F.col("feed_id").eqNullSafe(F.col("_feed"))
     return expected.join(landed, cond, "left_anti").select("run_date", "feed_id", "reason")
@@ -189,18 +189,13 @@ def feed_latency_report(spark: SparkSession, source_dir: str) -> DataFrame:
     ``delay_seconds`` is ``landed_at - fetched_at`` of the landed fetch; days whose body
     arrived long after the fetch are the ones a daily run can miss.
     """
-    lg = logs(spark, source_dir)
-    polls = lg.polls()
-    landed = landed_bodies(polls).select(
-        F.col("source").alias("_src"), F.col("poll_id").alias("_pid"), "created_date")
-    timing = polls.select("source", "poll_id", "feed_id", "fetched_at", "landed_at") \
-        .dropDuplicates(["source", "poll_id"])
-    joined = timing.join(landed, (F.col("source") == F.col("_src"))
-                         & (F.col("poll_id") == F.col("_pid")))
+    landed = (classify_polls(logs(spark, source_dir).polls()).where(F.col("kind") == GOOD)
+              .groupBy("source", "feed_id", "run_date")
+              .agg(F.max(F.struct("fetched_at", "poll_id", "landed_at")).alias("w"))
+              .select("feed_id", "run_date", "w.poll_id", "w.fetched_at", "w.landed_at"))
     # Difference of wall-clock times without a zone: no session time zone is involved.
     delay = F.timestamp_diff("SECOND", F.col("fetched_at"), F.col("landed_at"))
-    return joined.select("feed_id", F.col("created_date").alias("run_date"), "poll_id",
-                         "fetched_at", "landed_at", delay.cast("bigint").alias("delay_seconds"))
+    return landed.withColumn("delay_seconds", delay.cast("bigint"))
 
 
 # ----------------------------------------------------------------------------- records
@@ -212,7 +207,7 @@ def raw_json_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def required_field_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per landed station body and target, the required fields no record carries."""
-    bodies = station_bodies(_landed(spark, source_dir), logs(spark, source_dir).feeds)
+    bodies = _bodies(spark, source_dir)
     stations = bodies.select("feed_id", "created_date", F.lit("stations").alias("target"),
                              F.col("missing_station").alias("missing"))
     readings = bodies.select("feed_id", "created_date", F.lit("readings").alias("target"),
@@ -323,12 +318,32 @@ def consolidate_statements(spark: SparkSession, source_dir: str) -> DataFrame:
     return _tables(spark, source_dir)["consolidate_station_statement"]
 
 
+def run_date_stamp(spark: SparkSession, source_dir: str, run_date=None) -> DataFrame:
+    """City snapshot rows that the run of ``run_date`` (default: the last) writes.
+
+    They carry that date, whatever the clock or the session time zone says.
+    """
+    day = run_date or last_run_date(spark, source_dir)
+    polls = logs(spark, source_dir).polls().where(
+        (F.col("source") == REGISTRY_SOURCE) & (F.col("run_date") == F.lit(str(day)).cast("date")))
+    return C.consolidate_cities(landed_bodies(polls))
+
+
+def station_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every station's past attributes with the days from and to which they held."""
+    values = ["code", "name", "city_name", "city_code", "address", "longitude", "latitude",
+              "status", "capacity"]
+    return S.versions(_tables(spark, source_dir)["consolidate_station"], "id", values).select(
+        "id", "valid_from", "valid_to", *values)
+
+
 def _layout_stations(spark, source_dir, layout: str) -> DataFrame:
-    t = _tables(spark, source_dir)
-    feeds = logs(spark, source_dir).feeds.where(F.col("layout") == layout).select("id_prefix")
-    prefix = F.substring_index(F.col("id"), "-", 1)
-    stations = t["consolidate_station"]
-    return stations.join(feeds, prefix == F.col("id_prefix"), "left_semi")
+    """Station snapshot rows of the feeds of one layout; ids alone don't tell the feed."""
+    cities = _tables(spark, source_dir)["consolidate_city"]
+    bodies = _run_bodies(spark, source_dir)
+    stations = C.first_stations(station_records(bodies), C.city_code_lookup(cities, bodies))
+    feeds = logs(spark, source_dir).feeds.where(F.col("layout") == layout)
+    return CONSOLIDATE_STATION.conform(stations.join(feeds, "feed_id", "left_semi"))
 
 
 def stations_commune_layout(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -348,10 +363,7 @@ def city_name_map(spark: SparkSession, source_dir: str) -> DataFrame:
 def city_code_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commune code of each fixed-city feed's city per run date (prefix if unmatched)."""
     t = _tables(spark, source_dir)
-    landed = _landed(spark, source_dir)
-    bodies = C.only_run_dates(station_bodies(landed, logs(spark, source_dir).feeds),
-                              C.run_dates(landed))
-    return C.city_code_lookup(t["consolidate_city"], bodies)
+    return C.city_code_lookup(t["consolidate_city"], _run_bodies(spark, source_dir))
 
 
 def dim_city(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -436,11 +448,46 @@ def docks_available_by_city(spark: SparkSession, source_dir: str,
 def docks_available_by_city_daily(spark: SparkSession, source_dir: str,
                                   names=A.DEFAULT_CITIES) -> DataFrame:
     t = _tables(spark, source_dir)
-    runs = C.run_dates(_landed(spark, source_dir))
+    runs = _runs(spark, source_dir)
     return A.docks_available_by_city_daily(t["fact_station_statement"], t["consolidate_city"],
                                            t["consolidate_station"], runs, names)
 
 
+def city_fill_rate_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How full the stations of each city were on each run date."""
+    t = _tables(spark, source_dir)
+    return A.city_fill_rate_daily(t["fact_station_statement"], t["dim_city"], t["dim_station"])
+
+
+def city_equipment_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bike docks per 1,000 inhabitants of each city."""
+    t = _tables(spark, source_dir)
+    return A.city_equipment_rate(t["consolidate_station"], t["consolidate_city"])
+
+
+def reading_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write every reading of every good fetch to a table and read it back.
+
+    Beside it, ``skipped_bodies`` lists the fetches that lack a reading field.
+    """
+    root = new_work_dir(spark, "readings")
+    bodies = R.reading_bodies(logs(spark, source_dir))
+    (bodies.where(F.size("missing_reading") > 0).select("feed_id", "poll_id", "missing_reading")
+     .distinct().write.parquet(f"{root}/skipped_bodies"))
+    R.reading_history(bodies).write.parquet(f"{root}/reading_history")
+    return spark.read.parquet(f"{root}/reading_history")
+
+
+def station_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spells in which a station had no bike or no free dock."""
+    return R.station_outages(reading_history(spark, source_dir))
+
+
+def station_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each station has a bike or a free dock at a given hour."""
+    return R.station_hourly_profile(reading_history(spark, source_dir))
+
+
 def station_empty_full_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per run date and city: stations read, empty (no bike) and full (no free dock)."""
     return A.station_empty_full_report(_tables(spark, source_dir)["fact_station_statement"])
@@ -471,13 +518,13 @@ def lower_name(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stale_run_report(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    runs = C.run_dates(_landed(spark, source_dir))
+    runs = _runs(spark, source_dir)
     return A.stale_run_report(runs, t["consolidate_station"], t["consolidate_station_statement"])
 
 
 def unmatched_commune_stations(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _tables(spark, source_dir)
-    runs = C.run_dates(_landed(spark, source_dir))
+    runs = _runs(spark, source_dir)
     return A.unmatched_commune_stations(runs, t["consolidate_station_statement"],
                                         t["consolidate_station"], t["consolidate_city"])
 
@@ -521,26 +568,27 @@ def daily_refresh(spark: SparkSession, source_dir: str, run_date=None, cutoff=No
     return run_daily_refresh(spark, lg, wh, day, cutoff)
 
 
+def _rerun_date(spark: SparkSession, source_dir: str) -> dt.date:
+    """The last run date whose registry had landed by noon, so that both runs load it."""
+    noon = F.col("run_date").cast("timestamp_ntz") + F.expr("INTERVAL 12 HOURS")
+    polls = logs(spark, source_dir).polls().where(
+        (F.col("source") == REGISTRY_SOURCE) & (F.col("landed_at") <= noon))
+    return C.run_dates(winning_polls(polls)).agg(F.max("run_date")).first()[0]
+
+
 def _rerun(spark, source_dir, run_date, first_cutoff, second_cutoff) -> tuple:
     """Warehouse after a day run twice, built once per session and parameters."""
-    lg = logs(spark, source_dir)
-    day = run_date or last_run_date(spark, source_dir)
-    if first_cutoff is None:
-        first_cutoff = dt.datetime.combine(day, dt.time(12, 0))
-    key = ("rerun", spark.sparkContext.applicationId, os.path.abspath(source_dir),
-           _fingerprint(source_dir), str(day), str(first_cutoff), str(second_cutoff))
-    with _LOCK:
-        wh = _BUILT.get(key)
-        if wh is None:
-            wh = Warehouse(spark, new_work_dir(spark, "rerun"))
-            run_same_day_rerun(spark, lg, wh, day, first_cutoff, second_cutoff)
-            _BUILT[key] = wh
-    return wh, day
+    day = run_date or _rerun_date(spark, source_dir) or last_run_date(spark, source_dir)
+    first = first_cutoff or dt.datetime.combine(day, dt.time(12, 0))
+    warehouse = _once(
+        spark, source_dir, ("rerun", str(day), str(first), str(second_cutoff)),
+        lambda lg, wh: run_same_day_rerun(spark, lg, wh, day, first, second_cutoff))
+    return warehouse, day
 
 
 def same_day_rerun(spark: SparkSession, source_dir: str, run_date=None, first_cutoff=None,
                    second_cutoff=None) -> DataFrame:
-    """Facts of a day run twice (default: last run date, first run at noon)."""
+    """Facts of a day run twice (default: at noon, and with all that landed later)."""
     wh, day = _rerun(spark, source_dir, run_date, first_cutoff, second_cutoff)
     return wh.read("fact_station_statement").where(F.col("created_date") == F.lit(day))
 

@@ -31,6 +31,28 @@ def anchored_snapshot(table: DataFrame, anchor: DataFrame,
     return table.where(F.col(column) == max_date(anchor, column))
 
 
+def versions(history: DataFrame, key: str, values: list[str],
+             day: str = "created_date") -> DataFrame:
+    """Reduce dated rows, one per key and day, to the periods in which the values held.
+
+    Consecutive rows of a key with equal ``values`` (null equals null) form one version.
+    Returns the key, the values, ``valid_from`` and ``valid_to``, the first day of the next
+    version, null for the last.  Every day from a key's first row on lies in one version.
+    """
+    by_key = Window.partitionBy(key).orderBy(day)
+    state = F.struct(*values)
+    changed = ~F.lag(state).over(by_key).eqNullSafe(state) | (F.row_number().over(by_key) == 1)
+    return (history.withColumn("_changed", changed).where("_changed")
+            .select(key, *values, F.col(day).alias("valid_from"),
+                    F.lead(day).over(by_key).alias("valid_to")))
+
+
+def held_on(day: Column | str) -> Column:
+    """Condition that a version from :func:`versions` held on ``day``."""
+    day = F.col(day) if isinstance(day, str) else day
+    return (F.col("valid_from") <= day) & (F.col("valid_to").isNull() | (day < F.col("valid_to")))
+
+
 def as_of(run_dates: DataFrame, snapshot_dates: DataFrame, name: str) -> DataFrame:
     """Map each run date to the greatest snapshot date at or before it.
 

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velodock.functions import is_usable_city_code, lower_name
-from velodock.operators.snapshots import anchored_snapshot, as_of, latest_snapshot, max_date
+from velodock.operators.snapshots import (
+    anchored_snapshot,
+    as_of,
+    held_on,
+    latest_snapshot,
+    max_date,
+    versions,
+)
 from velodock.plans.star import snapshot_calendar
 
 # Cities of the default free-docks report, compared with lower-cased dimension names.
@@ -130,13 +137,8 @@ def docks_available_by_city_daily(facts: DataFrame, cities: DataFrame,
     totals = (facts.join(m, F.col("created_date") == F.col("m"))
               .groupBy("run_date", "city_id")
               .agg(F.sum("bicycle_docks_available").alias("sum_bicycle_docks_available")))
-    names_then = (totals.select("run_date", "city_id").join(
-        cities.select(F.col("id").alias("_id"), F.col("name").alias("_name"),
-                      F.col("created_date").alias("_cdate")),
-        (F.col("city_id") == F.col("_id")) & (F.col("_cdate") <= F.col("run_date")))
-        .groupBy("run_date", "city_id")
-        .agg(F.max_by("_name", "_cdate").alias("name")))
-    return (totals.join(names_then, ["run_date", "city_id"])
+    named = versions(cities, "id", ["name"])
+    return (totals.join(named, (F.col("city_id") == F.col("id")) & held_on("run_date"))
             .where(lower_name("name").isin(list(names)))
             .select("run_date", "name", "sum_bicycle_docks_available"))
 
@@ -200,9 +202,38 @@ def station_empty_full_report(facts: DataFrame) -> DataFrame:
                  F.count_if(F.col("bicycle_docks_available") == 0).alias("full")))
 
 
+def city_fill_rate_daily(facts: DataFrame, dim_city: DataFrame,
+                         dim_station: DataFrame) -> DataFrame:
+    """Per run date and city, available bikes over capacity, as a ratio of sums.
+
+    Only facts with a known count and a known capacity take part; the capacity is the
+    latest known one.
+    """
+    capacity = dim_station.select(F.col("id").alias("station_id"), F.col("capacity").alias("_capacity"))
+    counts = F.col("bicycle_available").isNotNull() & F.col("_capacity").isNotNull()
+    sums = (facts.join(capacity, "station_id", "left")
+            .groupBy(F.col("created_date").alias("run_date"), "city_id")
+            .agg(F.sum(F.when(counts, F.col("bicycle_available"))).alias("bikes"),
+                 F.sum(F.when(counts, F.col("_capacity"))).alias("capacity")))
+    return (sums.join(dim_city.select(F.col("id").alias("city_id"), "name"), "city_id")
+            .select("run_date", "city_id", "name", "bikes", "capacity",
+                    F.try_divide("bikes", "capacity").alias("fill_rate")))
+
+
+def city_equipment_rate(stations: DataFrame, cities: DataFrame) -> DataFrame:
+    """Docks per 1,000 inhabitants of each city with stations on the latest day."""
+    capacity = latest_snapshot(stations).select("id", "capacity")
+    sums = (station_city_join(stations, cities).join(capacity, "id").groupBy("city_id")
+            .agg(F.count("*").alias("stations"), F.sum("capacity").alias("capacity")))
+    people = latest_snapshot(cities).select(F.col("id").alias("city_id"), "name", "nb_inhabitants")
+    rate = F.try_divide(F.col("capacity") * 1000, F.col("nb_inhabitants")).cast("double")
+    return sums.join(people, "city_id").select(
+        "city_id", "name", "nb_inhabitants", "stations", "capacity", rate.alias("docks_per_1000"))
+
+
 __all__ = [
     "DEFAULT_CITIES", "anchored_snapshot", "avg_bikes_by_station", "avg_by_station",
-    "city_aggregate_join", "docks_available_by_city", "docks_available_by_city_daily",
+    "city_aggregate_join", "city_equipment_rate", "city_fill_rate_daily", "docks_available_by_city", "docks_available_by_city_daily",
     "latest_snapshot", "lower_city_names", "max_date", "max_snapshot_dates", "name_in_list",
     "stale_run_report", "station_aggregate_join", "station_empty_full_report", "station_city_join",
     "statement_station_join", "sum_by_city", "unmatched_commune_stations", "valid_city_code",

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from velodock.functions import as_float, statement_date
 from velodock.layouts import LAYOUTS
 from velodock.operators.dedup import distinct_rows, keep_first
+from velodock.operators.snapshots import held_on, versions
 from velodock.sources.polls import REGISTRY_SOURCE
 from velodock.sources.records import registry_records
 from velodock.tables import (
@@ -69,22 +70,19 @@ def city_code_lookup(cities: DataFrame, bodies: DataFrame) -> DataFrame:
 
     The name map is evaluated as of each day: only city snapshots dated at or before
     the day count.  Matching is exact (case, accents, spaces).  Without a match the code
-    is the feed's id prefix.  The join is an equi-join on the name; the date bound is a
-    filter on the (few) snapshots of that name.
+    is the feed's id prefix.  Each name's history is first reduced to the periods in which it
+    meant one code, so a day matches one row however long the history is.
     """
     need = (bodies.where(F.col("layout").isin(LOOKUP_LAYOUTS))
             .select("feed_id", F.col("created_date").alias("run_date"),
                     F.col("feed_city_name").alias("city_name"), "id_prefix")
             .distinct())
-    cand = cities.select(F.col("name").alias("_name"), F.col("id").alias("_id"),
-                         F.col("created_date").alias("_cdate"))
-    joined = need.join(
-        cand, (F.col("city_name") == F.col("_name")) & (F.col("_cdate") <= F.col("run_date")),
-        "left")
-    best = (joined.groupBy("feed_id", "run_date", "city_name", "id_prefix")
-            .agg(F.max_by("_id", F.struct("_cdate", "_id")).alias("_code")))
-    return best.select("feed_id", "run_date", "city_name",
-                       F.coalesce("_code", "id_prefix").alias("city_code"))
+    codes = (cities.where(F.col("name").isNotNull()).groupBy("name", "created_date")
+             .agg(F.max("id").alias("_code")))
+    periods = versions(codes, "name", ["_code"])
+    return (need.join(periods, (F.col("city_name") == F.col("name")) & held_on("run_date"), "left")
+            .select("feed_id", "run_date", "city_name",
+                    F.coalesce("_code", "id_prefix").alias("city_code")))
 
 
 def station_rows(records: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 ``daily_refresh`` lands the day's bodies, upserts the three snapshot tables for that day
 (station rows first lose the day's rows of the cities the loaded feeds cover), upserts
-both dimensions from their latest snapshots, checks and upserts the day's facts, and
-returns one status row per feed.  Only partitions of the run date are rewritten.
+both dimensions, then the day's facts, and returns one status row per feed.  Only partitions of the run date are rewritten.
 
 A run date without a landed registry body fails before anything is written.  Rerunning
 with the same inputs changes no table: every step is a keyed upsert of deterministic rows.
@@ -16,18 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodock.operators.checks import (
-    duplicate_keys,
-    null_counts,
-    orphans,
-    require_none,
-    require_zero_nulls,
-)
-from velodock.operators.snapshots import latest_snapshot
 from velodock.operators.upsert import scoped_replace, upsert
 from velodock.plans import consolidate as C
 from velodock.plans import star
-from velodock.sources.landing import landed_bodies, read_landing, write_landing
+from velodock.plans.backfill import check_tables
+from velodock.sources.landing import landed_bodies, write_landing
 from velodock.sources.polls import FetchLogs
 from velodock.sources.records import station_bodies, station_records
 from velodock.tables import (
@@ -37,6 +29,7 @@ from velodock.tables import (
     DIM_CITY,
     DIM_STATION,
     FACT_STATION_STATEMENT,
+    TableSpec,
 )
 from velodock.warehouse import Warehouse
 
@@ -54,82 +47,76 @@ def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
-def _check_and_upsert_facts(warehouse: Warehouse, facts: DataFrame, day: dt.date) -> None:
-    spec = FACT_STATION_STATEMENT
-    facts = facts.checkpoint(eager=True)
-    require_zero_nulls(null_counts(facts, spec.name, spec.required), "null in a fact key")
-    require_none(duplicate_keys(facts, spec.key), "repeated fact key")
-    require_none(orphans(facts, warehouse.read(DIM_STATION.name), "station_id", "id"),
-                 "fact without a station")
-    require_none(orphans(facts, warehouse.read(DIM_CITY.name), "city_id", "id"),
-                 "fact without a city")
-    merged = upsert(warehouse.days(spec.name, [day]), facts, spec.key)
-    warehouse.replace_days(spec.name, merged, [day])
-
+def _newest(warehouse: Warehouse, table: str, today: DataFrame, day: dt.date) -> DataFrame:
+    """Snapshot rows of the run's entities, of the day and of later days already stored.
 
-def _upsert_dimension(warehouse: Warehouse, table: str, snapshots: DataFrame,
-                      build) -> None:
-    """Upsert the dimension with the snapshot table's latest day, by id."""
-    incoming = build(latest_snapshot(snapshots))
-    merged = upsert(warehouse.read(table), incoming, ["id"])
-    warehouse.replace_unpartitioned(table, merged)
+    A replay of a past day thus adds its entities to a dimension without taking newer
+    attributes back.  In a run of the newest day there are no later partitions to read.
+    """
+    later = warehouse.read(table).where(F.col("created_date") > F.lit(day))
+    return today.unionByName(later.join(today.select("id"), "id", "left_semi").select(*today.columns))
 
 
 def daily_refresh(spark: SparkSession, logs: FetchLogs, warehouse: Warehouse, run_date,
                   cutoff=None) -> DataFrame:
     """Run the daily job for ``run_date``; returns one status row per manifest feed.
 
-    ``cutoff`` ignores fetches landed after it (a run at an earlier time of day).
+    ``cutoff`` ignores fetches landed after it (a run at an earlier time of day), also those
+    that an earlier run has landed.  All six tables are checked before the first is written.
     """
     day = _as_date(run_date)
     polls = logs.polls().where(F.col("run_date") == F.lit(day))
-    landed_now = landed_bodies(polls, cutoff).checkpoint(eager=True)
-    if landed_now.where(F.col("source") == "registry").isEmpty():
+    landed = landed_bodies(polls, cutoff).checkpoint()
+    if landed.where(F.col("source") == "registry").isEmpty():
         raise MissingRegistryError(f"no landed registry body for {day}")
 
     warehouse.declare()
-    write_landing(landed_now, warehouse.landing_path)
-    landed = read_landing(spark, warehouse.landing_path).where(F.col("created_date") == F.lit(day))
-
-    # Cities of the day, upserted by (id, created_date).
-    cities_today = C.consolidate_cities(landed)
-    merged = upsert(warehouse.days(CONSOLIDATE_CITY.name, [day]), cities_today,
-                    CONSOLIDATE_CITY.key)
-    warehouse.replace_days(CONSOLIDATE_CITY.name, merged, [day])
-    cities = warehouse.read(CONSOLIDATE_CITY.name)
-
-    # Stations: scoped delete of the covered cities, then upsert.
-    bodies = station_bodies(landed, logs.feeds).checkpoint(eager=True)
+    earlier = F.col("created_date") < F.lit(day)
+
+    def merged(spec: TableSpec, rows: DataFrame) -> DataFrame:
+        return upsert(warehouse.days(spec.name, [day]), rows, spec.key).checkpoint()
+
+    def up_to_day(spec: TableSpec, today: DataFrame) -> DataFrame:
+        return warehouse.read(spec.name).where(earlier).unionByName(today)
+
+    cities_today = merged(CONSOLIDATE_CITY, C.consolidate_cities(landed))
+    cities = up_to_day(CONSOLIDATE_CITY, cities_today)
+
+    # Stations: scoped delete of the covered cities, then upsert.  Readings: upsert only.
+    bodies = station_bodies(landed, logs.feeds).checkpoint()
     records = station_records(bodies)
-    lookup = C.city_code_lookup(cities.where(F.col("created_date") <= F.lit(day)), bodies)
-    stations_first = C.first_stations(records, lookup).checkpoint(eager=True)
-    statements_first = C.first_statements(records).checkpoint(eager=True)
-    loaded = bodies.where(F.size("missing_station") == 0)
-    scopes = loaded.select("created_date", "delete_scope")
-    stations_today = CONSOLIDATE_STATION.conform(stations_first)
-    merged = scoped_replace(warehouse.days(CONSOLIDATE_STATION.name, [day]), stations_today,
-                            scopes, CONSOLIDATE_STATION.key)
-    warehouse.replace_days(CONSOLIDATE_STATION.name, merged, [day])
-
-    # Readings: plain upsert, no delete.
-    statements_today = CONSOLIDATE_STATION_STATEMENT.conform(statements_first)
-    merged = upsert(warehouse.days(CONSOLIDATE_STATION_STATEMENT.name, [day]),
-                    statements_today, CONSOLIDATE_STATION_STATEMENT.key)
-    warehouse.replace_days(CONSOLIDATE_STATION_STATEMENT.name, merged, [day])
-
-    stations = warehouse.read(CONSOLIDATE_STATION.name)
-    statements = warehouse.read(CONSOLIDATE_STATION_STATEMENT.name)
-
-    # Dimensions before facts.
-    _upsert_dimension(warehouse, DIM_CITY.name, cities, star.dim_city)
-    _upsert_dimension(warehouse, DIM_STATION.name, stations, star.dim_station)
+    stations_first = C.first_stations(records, C.city_code_lookup(cities, bodies)).checkpoint()
+    statements_first = C.first_statements(records).checkpoint()
+    scopes = bodies.where(F.size("missing_station") == 0).select("created_date", "delete_scope")
+    stations_today = scoped_replace(
+        warehouse.days(CONSOLIDATE_STATION.name, [day]), CONSOLIDATE_STATION.conform(stations_first),
+        scopes, CONSOLIDATE_STATION.key).checkpoint()
+    statements_today = merged(CONSOLIDATE_STATION_STATEMENT,
+                              CONSOLIDATE_STATION_STATEMENT.conform(statements_first))
+
+    dim_city = upsert(warehouse.read(DIM_CITY.name), star.dim_city(
+        _newest(warehouse, CONSOLIDATE_CITY.name, cities_today, day)), ["id"]).checkpoint()
+    dim_station = upsert(warehouse.read(DIM_STATION.name), star.dim_station(
+        _newest(warehouse, CONSOLIDATE_STATION.name, stations_today, day)), ["id"]).checkpoint()
 
     # Facts of the run date from the newest snapshots at or before it.
+    stations = up_to_day(CONSOLIDATE_STATION, stations_today)
+    statements = up_to_day(CONSOLIDATE_STATION_STATEMENT, statements_today)
     runs = spark.createDataFrame([(day,)], "run_date date")
     calendar = star.snapshot_calendar(runs, statements, stations, cities)
-    facts = star.fact_rows(statements, stations, cities, calendar)
-    _check_and_upsert_facts(warehouse, facts, day)
-
+    facts_today = merged(FACT_STATION_STATEMENT, star.fact_rows(statements, stations, cities, calendar))
+
+    tables = {
+        CONSOLIDATE_CITY.name: cities_today, CONSOLIDATE_STATION.name: stations_today,
+        CONSOLIDATE_STATION_STATEMENT.name: statements_today, DIM_CITY.name: dim_city,
+        DIM_STATION.name: dim_station, FACT_STATION_STATEMENT.name: facts_today}
+    check_tables(tables)
+    write_landing(landed, warehouse.landing_path)
+    for name, rows in tables.items():
+        if warehouse.spec(name).partition_by:
+            warehouse.replace_days(name, rows, [day])
+        else:
+            warehouse.replace_unpartitioned(name, rows)
     return run_status(logs.feeds, bodies, stations_first, statements_first, day)
 
 

@@ -1,10 +1,9 @@
 """Fetch feed exports over HTTP on the executors.
 
-The feed manifest is spread over tasks (one feed per partition) and each task issues one
-GET per feed with ``mapInPandas``; nothing is collected to the driver.  The rows have
-the shape of the fetch logs, so their output can be appended to ``feed_polls`` and
-landed by the usual rules.  A retried task fetches again, which is why jobs land a body
-once and read only the landed copy afterwards.
+The feed manifest is spread over tasks and each task issues one GET per feed with
+``mapInPandas``; nothing is collected to the driver.  :func:`fetched_logs` gives the responses
+the shape of the fetch logs, so that they land by the usual rules.  A retried task fetches
+again, so callers store the responses before they use them.
 """
 
 from __future__ import annotations
@@ -12,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velodock.sources.polls import FetchLogs
+
+REGISTRY_URL = "https://geo.api.gouv.fr/communes?format=json&geometry=centre"
+FETCH_TASKS = 32
 FETCH_SCHEMA = ("feed_id bigint, url string, fetched_at timestamp_ntz, http_status int, "
                 "content_type string, body string, error string")
 
 
-def fetch_feeds(feeds: DataFrame, registry_url: str | None = None,
-                timeout: float = 30.0) -> DataFrame:
-    """One fetch per manifest feed (and the registry when ``registry_url`` is given).
+def fetch_feeds(feeds: DataFrame, registry_url: str | None = REGISTRY_URL,
+                timeout: float = 30.0, tasks: int = FETCH_TASKS) -> DataFrame:
+    """One fetch per manifest feed and of the registry (unless its URL is ``None``).
 
     Returns (feed_id, url, fetched_at, http_status, content_type, body, error);
     ``feed_id`` is null for the registry, ``http_status`` null when no response came.
@@ -28,7 +31,7 @@ def fetch_feeds(feeds: DataFrame, registry_url: str | None = None,
         spark = feeds.sparkSession
         targets = targets.unionByName(
             spark.createDataFrame([(None, registry_url)], "feed_id bigint, url string"))
-    targets = targets.repartition("feed_id")
+    targets = targets.repartition(tasks)
 
     def fetch_all(batches):
         # Self-contained so it is shipped by value: executors need not import velodock.
@@ -67,3 +70,17 @@ def fetch_feeds(feeds: DataFrame, registry_url: str | None = None,
 
     out = targets.mapInPandas(fetch_all, FETCH_SCHEMA)
     return out.withColumn("http_status", F.col("http_status").cast("int"))
+
+
+def fetched_logs(feeds: DataFrame, responses: DataFrame, run_date) -> FetchLogs:
+    """Stored responses of :func:`fetch_feeds` as the fetch logs of ``run_date``.
+
+    Every response belongs to that date whatever the clock says.  Requests without a response
+    are left out.
+    """
+    polls = responses.where("http_status is not null").select(
+        F.abs(F.xxhash64("feed_id", "url", "fetched_at")).alias("poll_id"), "feed_id",
+        F.lit(str(run_date)).cast("date").alias("run_date"), "fetched_at",
+        F.col("fetched_at").alias("landed_at"), "http_status", "content_type", "body")
+    return FetchLogs(feeds, polls.where("feed_id is not null"),
+                     polls.where("feed_id is null").drop("feed_id"))

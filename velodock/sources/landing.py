@@ -5,11 +5,10 @@ one element.  For every (source, feed, run date) the landed body is the good fet
 the greatest ``fetched_at`` (ties: greatest ``poll_id``).  Error pages, error objects,
 ``[]`` and truncated arrays are never landed.
 
-Scale notes: the body is parsed once here (``json_array_length`` streams through it
-without building objects).  The winner per (feed, day) is picked with ``max_by``, a
-partial aggregate, so each map task forwards at most one body per (feed, day) it saw;
-duplicate deliveries and the busiest feed collapse before the shuffle, and no window
-shuffles every body.
+Scale notes: bodies are parsed where they are read and dropped at once; the winner per
+(feed, day) is chosen among narrow rows with a partial aggregate.  Only the winning bodies
+are then fetched, by a join on the fetch id whose small side adaptive execution broadcasts,
+so bodies are neither sorted nor shuffled to find them.
 """
 
 from __future__ import annotations
@@ -22,25 +21,32 @@ from velodock.functions import date_label
 GOOD = "good"
 
 
-def poll_kind(http_status: Column | str = "http_status", body: Column | str = "body") -> Column:
-    """Classify a fetch: ``good``, ``http_status``, ``empty_array``, ``not_array`` or
-    ``unparsable``.
+def _json_values(text: Column, after: str) -> Column:
+    """Length of the array made of ``text`` and further elements; null if it is no JSON."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit(after + "]")))
+
+
+def is_json(text: Column) -> Column:
+    """Whether a text is exactly one JSON value, white space around it allowed.
 
-    White space around the JSON is allowed.  ``json_array_length`` is null for anything
-    that is not a complete array; the closing-bracket test rejects text trailing after
-    one.  The costlier ``not_array`` test (valid JSON of another kind) only runs for the
-    few fetches that already failed the array tests.
+    JSON functions stop reading after the first complete value, so trailing text is found by
+    adding elements behind it: they only count if the text ends where its value does.
     """
+    return F.coalesce((_json_values(text, ",0") == 2) & (_json_values(text, ",0,0") == 3), F.lit(False))
+
+
+def poll_kind(http_status: Column | str = "http_status", body: Column | str = "body") -> Column:
+    """Classify a fetch: ``good``, ``http_status``, ``empty_array``, ``not_array`` or
+    ``unparsable``."""
     status = F.col(http_status) if isinstance(http_status, str) else http_status
     text = F.col(body) if isinstance(body, str) else body
-    n = F.json_array_length(text)
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
+    length = F.json_array_length(text)
     return (
-        F.when(status != 200, F.lit("http_status"))
-        .when((n > 0) & F.rtrim(text).endswith(F.lit("]")), F.lit(GOOD))
-        .when(n == 0, F.lit("empty_array"))
-        .when(F.coalesce(F.size(wrapped) == 1, F.lit(False)), F.lit("not_array"))
-        .otherwise(F.lit("unparsable"))
+        F.when(~status.eqNullSafe(200), F.lit("http_status"))
+        .when(~is_json(text), F.lit("unparsable"))
+        .when(length > 0, F.lit(GOOD))
+        .when(length == 0, F.lit("empty_array"))
+        .otherwise(F.lit("not_array"))
     )
 
 
@@ -66,24 +72,35 @@ def wall_clock(ts) -> Column:
     return F.lit(str(ts)).cast("timestamp_ntz")
 
 
-def landed_bodies(polls: DataFrame, cutoff=None) -> DataFrame:
-    """Bodies to land: one per (source, feed_id, created_date).
+def winning_polls(polls: DataFrame, cutoff=None) -> DataFrame:
+    """The fetch to land per source, feed and day, without its body.
 
-    ``cutoff`` (a timestamp or ``None``) keeps only fetches with ``landed_at`` at or
-    before it.  ``created_date`` is the fetch's ``run_date``, not the date of
-    ``fetched_at``: late-evening fetches received after midnight belong to their run.
+    Returns (source, feed_id, created_date, poll_id, fetched_at).  ``cutoff`` (a timestamp
+    or ``None``) keeps only fetches with ``landed_at`` at or before it.  ``created_date`` is
+    the fetch's ``run_date``, not the date of ``fetched_at``: late-evening fetches received
+    after midnight belong to their run.
     """
     if cutoff is not None:
         polls = polls.where(F.col("landed_at") <= wall_clock(cutoff))
-    good = polls.where(poll_kind() == F.lit(GOOD))
     return (
-        good.groupBy("source", "feed_id", F.col("run_date").alias("created_date"))
-        .agg(F.max_by(F.struct("poll_id", "fetched_at", "body"),
-                      F.struct("fetched_at", "poll_id")).alias("w"))
-        .select("source", "feed_id", "created_date", "w.poll_id", "w.fetched_at", "w.body")
+        polls.where(poll_kind() == GOOD)
+        .groupBy("source", "feed_id", F.col("run_date").alias("created_date"))
+        .agg(F.max(F.struct("fetched_at", "poll_id")).alias("w"))
+        .select("source", "feed_id", "created_date", "w.poll_id", "w.fetched_at")
     )
 
 
+def landed_bodies(polls: DataFrame, cutoff=None) -> DataFrame:
+    """Bodies to land: one per (source, feed_id, created_date), see :func:`winning_polls`.
+
+    Copies of a fetch are equal and count once.
+    """
+    bodies = polls.select("source", "poll_id", "body")
+    return (winning_polls(polls, cutoff).join(bodies, ["source", "poll_id"])
+            .dropDuplicates(["source", "poll_id"])
+            .select("source", "feed_id", "created_date", "poll_id", "fetched_at", "body"))
+
+
 def merge_landed(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Keep, per (source, feed, day), the later of the stored and incoming bodies.
 

@@ -56,14 +56,22 @@ def station_bodies(landed: DataFrame, feeds: DataFrame) -> DataFrame:
         "recs",
         F.transform(F.from_json("body", "array<string>"), lambda el: F.struct(
             F.array_distinct(F.json_object_keys(el)).alias("keys"),
-            F.from_json(el, record_schema()).alias("v"))))
+            F.from_json(el, record_schema()).alias("v"), el.alias("text"))))
     def coords_text(r):
         return by_layout(F.col("layout"), lambda lay: r["v"][lay.coordinates])
 
+    def code(r):
+        """The record's code; a JSON number with a zero fraction loses it, text doesn't."""
+        text = by_layout(F.col("layout"), lambda lay: r["v"][lay.code])
+        number = by_layout(F.col("layout"), lambda lay: F.from_json(
+            r["text"], f"struct<{lay.code}: double>")[lay.code])
+        return F.when(text.rlike(r"^-?[0-9]+\.0+$") & number.isNotNull(),
+                      F.substring_index(text, ".", 1)).otherwise(text)
+
     parsed = parsed.withColumn(
         "recs",
         F.transform("recs", lambda r: F.struct(
-            r["keys"].alias("keys"), r["v"].alias("v"),
+            r["keys"].alias("keys"), r["v"].alias("v"), code(r).alias("code"),
             F.array_distinct(F.json_object_keys(coords_text(r))).alias("coord_keys"))))
     top = _keys_union(F.col("recs"), "keys")
     inner = _keys_union(F.col("recs"), "coord_keys")
@@ -77,16 +85,18 @@ def station_bodies(landed: DataFrame, feeds: DataFrame) -> DataFrame:
             .drop("_top", "_inner", "body"))
 
 
-def station_records(bodies: DataFrame) -> DataFrame:
+def station_records(bodies: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of every landed station body, with canonical columns.
 
+    ``carry`` names further columns of ``bodies`` to keep.
+
     Text columns keep the source text exactly.  ``*_text`` columns keep the raw leaves
     so that conversions can be audited; typed columns are converted with the shared
     column functions.
     """
     exploded = bodies.select(
         "feed_id", "created_date", "poll_id", "layout", "id_prefix", "feed_city_name",
-        "delete_scope", "missing_station", "missing_reading",
+        "delete_scope", "missing_station", "missing_reading", *carry,
         F.posexplode("recs").alias("pos", "r"))
     lay = F.col("layout")
     v = F.col("r.v")
@@ -95,14 +105,14 @@ def station_records(bodies: DataFrame) -> DataFrame:
         return by_layout(lay, lambda spec: None if pick(spec) is None else v[pick(spec)])
 
     coords = F.from_json(field(lambda s: s.coordinates), COORD_SCHEMA)
-    code = field(lambda s: s.code)
+    code = F.col("r.code")
     capacity_text = field(lambda s: s.capacity)
     docks_text = field(lambda s: s.docks)
     bikes_text = field(lambda s: s.bikes)
     city_name = by_layout(lay, lambda s: v[s.city_name] if s.city_name else F.col("feed_city_name"))
     return exploded.select(
         "feed_id", "created_date", "poll_id", "layout", "id_prefix", "feed_city_name",
-        "delete_scope", "missing_station", "missing_reading",
+        "delete_scope", "missing_station", "missing_reading", *carry,
         F.col("pos").cast("int").alias("pos"),
         F.when(v.isNotNull(), F.size(F.col("r.keys"))).cast("int").alias("n_fields"),
         code.alias("code"),

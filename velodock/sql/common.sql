@@ -51,8 +51,10 @@ srecs AS (
         CASE WHEN json_type(el) = 'OBJECT' THEN json_keys(el) END AS keys,
         CASE WHEN layout = 'commune_rows' THEN json_extract(el, '$.coordonnees_geo')
              ELSE json_extract(el, '$.position') END AS coords,
-        CASE WHEN layout = 'commune_rows' THEN json_extract_string(el, '$.stationcode')
-             ELSE json_extract_string(el, '$.number') END AS code,
+        -- A number such as 12.0 is the code 12; quoted text is kept as it is.
+        CASE WHEN json_type(el, CASE WHEN layout = 'commune_rows' THEN '$.stationcode' ELSE '$.number' END) = 'DOUBLE'
+             THEN regexp_replace(json_extract_string(el, CASE WHEN layout = 'commune_rows' THEN '$.stationcode' ELSE '$.number' END), '\.0+$', '')
+             ELSE json_extract_string(el, CASE WHEN layout = 'commune_rows' THEN '$.stationcode' ELSE '$.number' END) END AS code,
         json_extract_string(el, '$.name') AS name,
         CASE WHEN layout = 'commune_rows' THEN json_extract_string(el, '$.nom_arrondissement_communes')
              ELSE feed_city_name END AS city_name,
@@ -76,9 +78,9 @@ records AS (
         CASE WHEN json_type(coords) = 'OBJECT' THEN json_keys(coords) END AS coord_keys,
         TRY_CAST(json_extract_string(coords, '$.lon') AS DOUBLE) AS longitude,
         TRY_CAST(json_extract_string(coords, '$.lat') AS DOUBLE) AS latitude,
-        TRY_CAST(TRY_CAST(capacity_text AS DECIMAL(38, 6)) AS INTEGER) AS capacity,
-        TRY_CAST(TRY_CAST(docks_text AS DECIMAL(38, 6)) AS INTEGER) AS docks,
-        TRY_CAST(TRY_CAST(bikes_text AS DECIMAL(38, 6)) AS INTEGER) AS bikes,
+        CASE WHEN TRY_CAST(capacity_text AS DECIMAL(38, 6)) % 1 = 0 THEN TRY_CAST(TRY_CAST(capacity_text AS DECIMAL(38, 6)) AS INTEGER) END AS capacity,
+        CASE WHEN TRY_CAST(docks_text AS DECIMAL(38, 6)) % 1 = 0 THEN TRY_CAST(TRY_CAST(docks_text AS DECIMAL(38, 6)) AS INTEGER) END AS docks,
+        CASE WHEN TRY_CAST(bikes_text AS DECIMAL(38, 6)) % 1 = 0 THEN TRY_CAST(TRY_CAST(bikes_text AS DECIMAL(38, 6)) AS INTEGER) END AS bikes,
         CAST(TRY_STRPTIME(left(time_text, 10), '%Y-%m-%d') AS DATE) AS statement_date
     FROM srecs
 ),
@@ -119,7 +121,7 @@ crecs AS (
     SELECT created_date, pos,
         json_extract_string(el, '$.code') AS id,
         json_extract_string(el, '$.nom') AS name,
-        TRY_CAST(TRY_CAST(json_extract_string(el, '$.population') AS DECIMAL(38, 6)) AS INTEGER) AS nb_inhabitants
+        CASE WHEN TRY_CAST(json_extract_string(el, '$.population') AS DECIMAL(38, 6)) % 1 = 0 THEN TRY_CAST(TRY_CAST(json_extract_string(el, '$.population') AS DECIMAL(38, 6)) AS INTEGER) END AS nb_inhabitants
     FROM celements
 ),
 cities AS (

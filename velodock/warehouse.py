@@ -1,9 +1,9 @@
 """Path-based Parquet storage of the landing folder and the six tables.
 
 Dated tables are partitioned by ``created_date``; a run replaces only the day partitions
-it touches (dynamic partition overwrite).  Dimensions are small, unpartitioned and
-replaced whole; because a merged dimension is computed from the stored one, it is
-checkpointed first so the overwrite never reads the files it is replacing.
+it touches (dynamic partition overwrite).  Dimensions hold history that no other table
+keeps, so they are never overwritten: each write makes a new version beside the old ones, and
+readers take the newest complete one.  A write that fails leaves the dimension as it was.
 """
 
 from __future__ import annotations
@@ -34,7 +34,23 @@ class Warehouse:
     def spec(self, table: str) -> TableSpec:
         return BY_NAME[table]
 
+    def _versions(self, table: str) -> tuple[int, int]:
+        """Newest complete version of a dimension, and the newest begun (0: none)."""
+        where = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(table))
+        fs = where.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(where):
+            return 0, 0
+        begun = {int(f.getPath().getName().partition("=")[2]): f.getPath()
+                 for f in fs.listStatus(where) if f.getPath().getName().startswith("version=")}
+        done = [n for n, path in begun.items() if fs.exists(path.suffix("/_SUCCESS"))]
+        return max(done, default=0), max(begun, default=0)
+
+    def _version_path(self, table: str, version: int) -> str:
+        return f"{self.path(table)}/version={version}"
+
     def exists(self, table: str) -> bool:
+        if not self.spec(table).partition_by:
+            return self._versions(table)[0] > 0
         try:
             self.spark.read.schema(self.spec(table).schema).parquet(self.path(table))
             return True
@@ -45,12 +61,13 @@ class Warehouse:
         """Create every table that does not exist yet, empty, with its schema."""
         for spec in ALL_TABLES:
             if not self.exists(spec.name):
-                self._write(spec, self.spark.createDataFrame([], spec.schema), "overwrite")
+                self._write(spec, self.spark.createDataFrame([], spec.schema), "dynamic")
 
     def read(self, table: str) -> DataFrame:
         spec = self.spec(table)
-        df = self.spark.read.schema(spec.schema).parquet(self.path(table))
-        return df.select(*spec.columns)
+        path = (self.path(table) if spec.partition_by else
+                self._version_path(table, self._versions(table)[0]))
+        return self.spark.read.schema(spec.schema).parquet(path).select(*spec.columns)
 
     def tables(self) -> dict[str, DataFrame]:
         return {spec.name: self.read(spec.name) for spec in ALL_TABLES}
@@ -71,19 +88,18 @@ class Warehouse:
         df = df.select(*spec.columns)
         return df.hint("rebalance", spec.partition_by) if spec.partition_by else df
 
-    def _write(self, spec: TableSpec, df: DataFrame, mode: str) -> None:
-        writer = self._layout(spec, df).write.mode(mode)
+    def _write(self, spec: TableSpec, df: DataFrame, overwrite: str) -> None:
+        """Write days of a dated table, or a new version of a dimension."""
         if spec.partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(spec.partition_by)
-        writer.parquet(self.path(spec.name))
+            (self._layout(spec, df).write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+             .partitionBy(spec.partition_by).parquet(self.path(spec.name)))
+        else:
+            df.select(*spec.columns).write.parquet(
+                self._version_path(spec.name, self._versions(spec.name)[1] + 1))
 
     def replace_all(self, table: str, df: DataFrame) -> None:
         """Replace the whole table with ``df`` (which must not read this table)."""
-        spec = self.spec(table)
-        writer = self._layout(spec, df).write.mode("overwrite")
-        if spec.partition_by:
-            writer = writer.option("partitionOverwriteMode", "static").partitionBy(spec.partition_by)
-        writer.parquet(self.path(table))
+        self._write(self.spec(table), df, "static")
 
     def replace_days(self, table: str, df: DataFrame, days: Iterable) -> None:
         """Replace the listed day partitions with the rows of ``df`` for those days.
@@ -99,7 +115,7 @@ class Warehouse:
         df = df.select(*spec.columns).checkpoint(eager=True)
         present = {r[0] for r in df.select(spec.partition_by).distinct().collect()}
         if present:
-            self._write(spec, df, "overwrite")
+            self._write(spec, df, "dynamic")
         empty = self.spark.createDataFrame([], spec.schema).drop(spec.partition_by)
         for day in days:
             if day not in present:
@@ -107,10 +123,8 @@ class Warehouse:
                     f"{self.path(table)}/{spec.partition_by}={day.isoformat()}")
 
     def replace_unpartitioned(self, table: str, df: DataFrame) -> None:
-        """Replace a dimension with ``df``, checkpointed so it may read the old one."""
-        spec = self.spec(table)
-        df = df.select(*spec.columns).checkpoint(eager=True)
-        df.write.mode("overwrite").parquet(self.path(table))
+        """Replace a dimension with ``df``, which may read the version it replaces."""
+        self._write(self.spec(table), df, "static")
 
     def days(self, table: str, days: Iterable) -> DataFrame:
         """Stored rows of the listed days (partition-pruned)."""
