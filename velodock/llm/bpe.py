@@ -30,7 +30,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodock.session import new_work_dir
+from velodock.llm.batches import small_batches
+from velodock.session import new_work_dir, shared_root
 
 LEXICON_WORDS = 200_000
 _MEMO_ENTRIES = 300_000  # per generation; bounds what a Python worker remembers
@@ -212,7 +213,7 @@ class Encoder:
         return _packed(self.vocabulary.merge(raw)) if found is None else found
 
     def _spaced(self, chunk: str) -> bytes:
-        return self.words[" " + chunk] if chunk.isalpha() else self._chunk(" " + chunk)
+        return self._word(" " + chunk) if chunk.isalpha() else self._chunk(" " + chunk)
 
     def _chunk(self, chunk: str) -> bytes:
         return b"".join(map(self.words.__getitem__, _WORDS.findall(chunk)))
@@ -236,7 +237,10 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The ``limit`` most frequent space-separated strings of all documents."""
+    """The most frequent space-separated strings of all documents, ``limit`` at most.
+
+    Strings are taken by classes of similar frequency, so only those taken reach the driver.
+    """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
         for batch in batches:
@@ -248,8 +252,16 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
         yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     counted = docs.select("text").where("text is not null").mapInPandas(count, "word string, n bigint")
-    return [r.word for r in counted.where(F.length("word").between(1, 64)).groupBy("word")
-            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit).collect()]
+    shared_root(docs.sparkSession)
+    words = (counted.where(F.length("word").between(1, 64)).groupBy("word").agg(F.sum("n").alias("n"))
+             .where("n > 1").select("word", F.floor(F.log2("n") * 8).alias("level")).checkpoint())
+    least = taken = 0
+    for level, size in sorted(words.groupBy("level").count().collect(), reverse=True):
+        taken += size
+        if taken > limit:
+            least = level + 1
+            break
+    return [r.word for r in words.where(F.col("level") >= least).select("word").collect()]
 
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, limit: int = LEXICON_WORDS) -> str:
@@ -287,6 +299,7 @@ class Codec:
     def __init__(self, spark: SparkSession, tokenizer_path: str | None = None,
                  lexicon_of: DataFrame | None = None):
         """``tokenizer_path`` defaults to ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
+        small_batches(spark)
         path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
         vocabulary = Vocabulary.load(path)
         name = build_lexicon(lexicon_of, vocabulary) if lexicon_of is not None else None

@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velodock.llm.batches import small_batches
+
 MAX_EDITS = 0.2  # per word of the item, rounded down
 MIN_WORDS = 5  # items with fewer words can't be told from ordinary prose
 WALKS = 10
@@ -158,6 +160,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and no items or documents give no rows.  Documents are never shuffled.
     """
     spark = docs.sparkSession
+    small_batches(spark)
     schema = ("doc_id bigint, item_id bigint, item_words int, edits int, first_word int, end_word int")
 
     def search(items: list[tuple[int, str]]) -> DataFrame:

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velodock.llm.batches import small_batches
+
 THRESHOLD = 0.15  # of the best path's score
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt "
@@ -150,6 +152,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     do in the common cases (unclosed paragraphs, list items and table cells).  Whole pages are
     read, equal pages give equal texts, and other columns are ignored.
     """
+    small_batches(pages.sparkSession)
+
     @F.pandas_udf("string")
     def text_of(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in pages:

@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from velodock.llm.batches import small_batches
 from velodock.llm.components import connected_components
 from velodock.session import shared_root
 
@@ -60,6 +61,8 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and ``fp``, the fingerprint as a signed bigint, of every document."""
+    small_batches(docs.sparkSession)
+
     @F.pandas_udf("bigint")
     def simhash(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
