@@ -249,7 +249,8 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
                 if len(counts) > _MEMO_ENTRIES:
                     yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
                     counts.clear()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
     counted = docs.select("text").where("text is not null").mapInPandas(count, "word string, n bigint")
     shared_root(docs.sparkSession)

@@ -116,6 +116,8 @@ def main_text(html: str | None) -> str:
     """
     parser = _Blocks()
     parser.feed(html or "")
+    if parser.rawdata.startswith("<!--"):  # a comment without an end takes the rest of the page
+        parser.rawdata = ""
     parser.close()
     parser.flush()
     blocks = parser.blocks
