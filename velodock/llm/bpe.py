@@ -101,8 +101,8 @@ def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
     Words are added in order; as soon as no later word can extend a state, it is replaced by
     an equal one if there is one, which shares endings.  Layout, all little-endian uint32:
     numbers of states, arcs, words and ids; first arc of each state (one more than states);
-    whether a state ends a word; per arc its byte, target and added number; first id of each
-    word (one more than words); ids.
+    whether a state ends a word; per arc its target and added number; first id of each word
+    (one more than words); ids.  The byte of each arc follows, one byte each, padded to four.
     """
     finished: dict[tuple, int] = {}
     states: list[tuple[bool, tuple, int]] = []  # ends a word, arcs (byte, target), words below
@@ -137,10 +137,11 @@ def compile_lexicon(words: dict[bytes, list[int]]) -> bytes:
         first.append(len(arcs))
     encoded = [words[w] for w in order]
     starts = np.concatenate(([0], np.cumsum([len(e) for e in encoded], dtype=np.int64)))
-    columns = np.array(arcs, np.int64).reshape(-1, 3).T
+    labels, *columns = np.array(arcs, np.int64).reshape(-1, 3).T
     flat = [[len(states), len(arcs), len(order), int(starts[-1]), root], first,
             [s[0] for s in states], *columns, starts, [i for e in encoded for i in e]]
-    return b"".join(np.asarray(x, "<u4").tobytes() for x in flat)
+    return b"".join(np.asarray(x, "<u4").tobytes() for x in flat) \
+        + labels.astype(np.uint8).tobytes() + bytes(-len(labels) % 4)
 
 
 class Lexicon:
@@ -151,10 +152,11 @@ class Lexicon:
         n_states, n_arcs, n_words, n_ids, self.root = view[:5]
         at = 5
         parts = []
-        for size in (n_states + 1, n_states, n_arcs, n_arcs, n_arcs, n_words + 1, n_ids):
+        for size in (n_states + 1, n_states, n_arcs, n_arcs, n_words + 1, n_ids):
             parts.append(view[at:at + size])
             at += size
-        self.first, self.ends, self.bytes, self.target, self.add, self.starts, self.ids = parts
+        self.first, self.ends, self.target, self.add, self.starts, self.ids = parts
+        self.data, self.labels = data, 4 * at
 
     @classmethod
     def open(cls, path: str) -> Lexicon:
@@ -164,15 +166,14 @@ class Lexicon:
     def find(self, word: bytes) -> bytes | None:
         """The packed ids of a word, or None if the lexicon does not hold it."""
         state, number = self.root, 0
-        first, labels, target, add = self.first, self.bytes, self.target, self.add
-        for byte in word:
-            for arc in range(first[state], first[state + 1]):
-                if labels[arc] == byte:
-                    number += add[arc]
-                    state = target[arc]
-                    break
-            else:
+        first, target, add = self.first, self.target, self.add
+        search, labels = self.data.find, self.labels
+        for i in range(len(word)):
+            arc = search(word[i:i + 1], labels + first[state], labels + first[state + 1]) - labels
+            if arc < 0:
                 return None
+            number += add[arc]
+            state = target[arc]
         if not self.ends[state]:
             return None
         return self.ids[self.starts[number]:self.starts[number + 1]].tobytes()
