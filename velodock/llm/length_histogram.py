@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from velodock.session import shared_root
+
 _SPAN = 1024  # lengths summed together before the running totals
 
 
@@ -25,12 +27,14 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     * ``truncated_tokens``: all tokens left when every document is cut at L tokens;
     * ``share_up_to``: the share of documents of at most L tokens.
 
-    Null lengths count as 0 and no rows give no rows.  Work after the first aggregation
-    depends on the number of distinct lengths only; running totals are taken within spans
-    of lengths and over the spans' sums, so no task sees all lengths.
+    Null lengths count as 0 and no rows give no rows.  The counts are checkpointed, so each
+    document is encoded once.  Work after that depends on the number of distinct lengths only;
+    running totals are taken within spans of lengths and over the spans' sums, so no task sees
+    all lengths.
     """
+    shared_root(lengths.sparkSession)
     bars = (lengths.groupBy(F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"))
-            .agg(F.count("*").alias("documents"))
+            .agg(F.count("*").alias("documents")).checkpoint()
             .withColumn("span", F.floor(F.col("n_tokens") / _SPAN))
             .withColumn("tokens", F.col("n_tokens") * F.col("documents")))
     below = Window.orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
