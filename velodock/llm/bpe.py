@@ -313,15 +313,23 @@ class Codec:
             for batch in texts:
                 yield batch.map(encoder.encode)
 
-        def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        def read(ids: bytes) -> str:
             pieces = shared.value.pieces
+            return b"".join(map(pieces.__getitem__, memoryview(ids).cast("I").tolist())) \
+                .decode("utf-8", "replace")
+
+        def decode(packed: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for batch in packed:
-                yield batch.map(lambda ids: b"".join(
-                    map(pieces.__getitem__, memoryview(ids).cast("I").tolist()))
-                    .decode("utf-8", "replace"))
+                yield batch.map(read)
+
+        def round_trip(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for ids in encode(texts):
+                yield pd.DataFrame({"ids": ids, "decoded": ids.map(read)})
 
         self.encode = F.pandas_udf(encode, "binary")
         self.decode = F.pandas_udf(decode, "string")
+        # Both in one Python worker: two a task would each come to hold an encoder's memory.
+        self.round_trip = F.pandas_udf(round_trip, "ids binary, decoded string")
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -333,9 +341,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
     text.  Repeated rows are encoded alike and other columns are ignored.
     """
     codec = Codec(docs.sparkSession, tokenizer_path, docs)
-    encoded = docs.select("doc_id", codec.encode(F.coalesce("text", F.lit(""))).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                          "ids", codec.decode("ids").alias("decoded"))
+    encoded = docs.select("doc_id", codec.round_trip(F.coalesce("text", F.lit(""))).alias("c"))
+    return encoded.select("doc_id", (F.octet_length("c.ids") / 4).cast("bigint").alias("n_tokens"),
+                          "c.ids", "c.decoded")
 
 
 def token_lengths(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
