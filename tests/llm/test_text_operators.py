@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from velodock.llm.bpe import Lexicon, Vocabulary, compile_lexicon, encode_documents, token_lengths
+from velodock.llm.bpe import Codec, Lexicon, Vocabulary, compile_lexicon, encode_documents, token_lengths
 from velodock.llm.html_text import extract_main_text, main_text
 from velodock.llm.length_histogram import length_histogram, length_quantiles, totals_at
 from velodock.llm.line_templates import drop_recurring_lines
@@ -31,6 +31,9 @@ def test_encoding_equals_the_tokenizers_library(spark):
         ids = library.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(rows[i].ids, "<u4").tolist() == ids
         assert rows[i].n_tokens == len(ids) and rows[i].decoded == (text or "")
+    codec = Codec(spark)
+    again = docs.select("text", codec.decode(codec.encode(F.coalesce("text", F.lit("")))).alias("read"))
+    assert all(r.read == (r.text or "") for r in again.collect())
 
 
 def test_lexicon_shares_endings_and_keeps_ids():
