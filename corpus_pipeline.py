@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velodock.llm.bpe import encode_documents
 from velodock.llm.decontamination import drop_contaminated
@@ -28,13 +29,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take out lines that many documents share."""
-    return drop_recurring_lines(docs)
+    """Take out lines that many documents share; ``whole_text`` keeps what those documents were."""
+    return drop_recurring_lines(docs, whole="whole_text")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return drop_near_copies(docs)
+    """Keep the first document of each group of near copies.
+
+    A copy has lost the passages it shares with its original, so whole texts are compared
+    first, and then what is left of them.
+    """
+    first = drop_near_copies(docs, text=F.coalesce("whole_text", "text")).drop("whole_text")
+    return drop_near_copies(first)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_lines, keep_one_copy
 from velodock.llm.components import connected_components
 from velodock.llm.decontamination import benchmark_matches, drop_contaminated
 from velodock.llm.embedding_dedup import embedding_groups
@@ -77,6 +78,15 @@ def test_near_copies_are_grouped(spark):
     assert simhash_groups(docs.limit(0)).count() == 0
 
 
+def test_copies_that_lost_their_passages_are_still_copies(spark):
+    text = "\n".join([prose(80), prose(12), prose(90), prose(9)])
+    docs = spark.createDataFrame([(1, text), (2, text), (3, prose(60))], DOCS)
+    lean = drop_lines(spark, docs, "")
+    assert len({r.text for r in lean.collect()}) == 3
+    assert {(r.doc_id, r.text) for r in keep_one_copy(spark, lean, "").collect()} == {
+        (r.doc_id, r.text) for r in docs.where("doc_id <> 2").collect()}
+
+
 def test_embeddings_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 64))

@@ -122,6 +122,18 @@ def test_recurring_lines_stay_in_their_first_document(spark):
     assert drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_longer_lines_recur_in_fewer_documents(spark):
+    line = lambda word, n: " ".join(f"{word}{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(n))
+    two, five, short, unspaced = line("p", 60), line("q", 35), line("s", 4), "长句" * 100
+    docs = spark.createDataFrame([(i, "\n".join([f"Own {'x' * i}", five, short] + [two, unspaced] * (i < 2)))
+                                  for i in range(5)], DOCS)
+    got = {r.doc_id: r.text.split("\n")[1:] for r in drop_recurring_lines(docs).collect()}
+    assert got == {0: [five, short, two, unspaced]} | {i: [short] for i in range(1, 5)}
+    # Only exact repeats count in few documents: figures in a long line may be its own.
+    docs = spark.createDataFrame([(i, f"{two} {i}") for i in range(5)], DOCS)
+    assert sorted(r.text for r in drop_recurring_lines(docs).collect()) == [f"{two} {i}" for i in range(5)]
+
+
 def test_lines_of_long_documents_are_found_by_position(spark):
     shared = [f"shared line {chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
     docs = spark.createDataFrame([(d, "\n".join(x for i, s in enumerate(shared) for x in (s, f"own {chr(97 + d)} {'z' * i}")))

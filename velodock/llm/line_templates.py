@@ -8,6 +8,10 @@ line with its variable fields left open; in longer lines one part of the rest ma
 whole, so fields made of words are generalised too.  A template that occurs in enough
 documents is dropped from all but the first of them.
 
+Short lines may recur by chance, long ones hardly: the longer a line, the fewer documents have
+to share its exact text, down to two for a passage of fifty words.  Templates with open parts
+always need the full number, since what stands in those parts may be a document's own.
+
 Everything runs on Spark's own functions.  A line is a few 64-bit template keys from the
 first step on; text is shuffled once, to the documents that lose lines.
 """
@@ -19,56 +23,68 @@ from pyspark.sql import functions as F
 
 from velodock.session import shared_root
 
-MIN_DOCUMENTS = 10
+MIN_DOCUMENTS = 10  # for the shortest lines and for templates with open parts
+LONG_WORDS = 50  # a line of so many words recurs once two documents have it
+_BYTES_PER_WORD = 10  # at most; so text written without spaces has a length too
+_LENGTH_BITS = 6  # of a key, its last ones: the words of an exact line, 0 for open templates
 LEADING_TOKENS = 3
 PARTS = 3  # of the tokens after the leading ones; one of them may vary
 MIN_GENERALISED = 8  # tokens; shorter lines may only vary in fields with digits
 _FIELD = "[0-9][^ \n]*"  # a variable field: a token from its first digit on
 
 
-def template_keys(line: Column) -> Column:
+def template_keys(line: Column, text: Column) -> Column:
     """The keys of the templates that a line could belong to; none for a blank line.
 
-    ``line`` has its variable fields masked.  Tokens are cut at single spaces, by string
-    functions alone, since splitting each line into an array costs several times as much.
+    ``line`` is ``text`` with its variable fields masked.  Tokens are cut at single spaces, by
+    string functions alone, since splitting each line into an array costs several times as much.
     """
     n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     cut = [LEADING_TOKENS + F.floor(i * (n - LEADING_TOKENS) / PARTS).cast("int") for i in range(PARTS + 1)]
     first = lambda k: F.call_function("substring_index", line, F.lit(" "), k)
-    varied = [F.xxhash64(n, F.lit(i), first(cut[i]), F.when(n > cut[i + 1], first(cut[i + 1] - n)))
+    key = lambda *parts: F.shiftleft(F.xxhash64(n, *parts), _LENGTH_BITS)
+    varied = [key(F.lit(i), first(cut[i]), F.when(n > cut[i + 1], first(cut[i + 1] - n)))
               for i in range(PARTS)]
-    whole = F.xxhash64(n, line)
+    words = F.least(F.lit(LONG_WORDS), F.greatest(n, F.floor(F.octet_length(text) / _BYTES_PER_WORD)))
+    exact = key(text).bitwiseOR(words.cast("bigint"))
+    whole = F.when(line == text, F.array(exact)).otherwise(F.array(exact, key(line)))
     return F.when(F.trim(line) == "", F.array().cast("array<bigint>")).when(
-        n < MIN_GENERALISED, F.array(whole)).otherwise(F.array(whole, *varied))
+        n < MIN_GENERALISED, whole).otherwise(F.concat(whole, F.array(*varied)))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The lines to drop: ``doc_id``, ``digest`` (of the text) and ``pos``, counted from 0.
 
     A line is dropped if one of its templates occurs in ``min_documents`` documents or more,
-    unless its document is the one with the smallest ``doc_id`` among them.
+    or its exact text in as many as its length asks for, unless its document is the one with
+    the smallest ``doc_id`` among them.
     """
     shared_root(docs.sparkSession)
     keyed = (docs.where("text is not null")
              .select("doc_id", F.xxhash64("text").alias("digest"),
-                     F.transform(F.split(F.regexp_replace("text", _FIELD, "<*>"), "\n"), template_keys).alias("keys"))
+                     F.zip_with(F.split(F.regexp_replace("text", _FIELD, "<*>"), "\n"), F.split("text", "\n"),
+                                template_keys).alias("keys"))
              .checkpoint())
+    words = F.col("key").bitwiseAND(F.lit((1 << _LENGTH_BITS) - 1))
+    needed = min_documents - F.floor(words * (min_documents - 2) / LONG_WORDS)
     templates = (keyed.select("doc_id", F.explode(F.array_distinct(F.flatten("keys"))).alias("key"))
                  .groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"))
-                 .where(F.col("documents") >= min_documents).select("key", "first").checkpoint())
+                 .where(F.col("documents") >= needed).select("key", "first").checkpoint())
     lines = keyed.select("doc_id", "digest", F.posexplode("keys").alias("pos", "line")) \
         .select("doc_id", "digest", "pos", F.explode("line").alias("key"))
     return (lines.join(templates, "key").where("doc_id <> first")
             .select("doc_id", "digest", "pos").distinct())
 
 
-def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
+                         whole: str | None = None) -> DataFrame:
     """``docs`` with the recurring lines taken out of ``text``.
 
     Every row and column is kept; a document made of recurring lines only has an empty text.
     Blank lines, null and empty texts stay as they are.  Documents are told apart by
     ``doc_id``; rows repeated under one id count as several documents and keep their lines if
-    that id is the first.  No documents give no rows.
+    that id is the first.  No documents give no rows.  With ``whole``, a column of that name is
+    added, which holds the full text of the documents that lose lines and null for the others.
     """
     # One bit per line, in words of 64, so that long documents need no search per line.
     word = F.floor(F.col("pos") / 64).cast("int")
@@ -87,4 +103,5 @@ def drop_recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) ->
                                 F.lit(False))
     text = F.when(F.col("_dropped").isNull(), docs["text"]).otherwise(
         F.array_join(F.filter(F.split(docs["text"], "\n"), lambda line, i: ~gone(i)), "\n"))
-    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    full = [F.when(F.col("_dropped").isNotNull(), docs["text"]).alias(whole)] if whole else []
+    return joined.select(*[text.alias(c) if c == "text" else docs[c] for c in docs.columns], *full)

@@ -127,7 +127,11 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``docs`` without the documents that have a linked one with a smaller ``doc_id``."""
-    kept = simhash_groups(docs, shingle_words).where("doc_id = component_id").select("doc_id")
+def drop_near_copies(docs: DataFrame, shingle_words: int = 3, text: Column | None = None) -> DataFrame:
+    """``docs`` without the documents that have a linked one with a smaller ``doc_id``.
+
+    Documents are compared by ``text``, or by the column of that name if it is not given.
+    """
+    compared = docs.select("doc_id", (F.col("text") if text is None else text).alias("text"))
+    kept = simhash_groups(compared, shingle_words).where("doc_id = component_id").select("doc_id")
     return docs.join(kept.distinct(), "doc_id", "left_semi").select(*docs.columns)
