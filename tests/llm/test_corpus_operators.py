@@ -131,6 +131,29 @@ def test_benchmark_passages_are_found_and_prose_is_not(spark):
     assert benchmark_matches(corpus, bench.limit(0)).count() == benchmark_matches(corpus.limit(0), bench).count() == 0
 
 
+def test_long_and_short_benchmark_items_are_all_found(spark):
+    items = [(i, prose(n)) for i, n in enumerate([5, 6, 7, 10, 15, 40] + [100, 200] * 10)]
+
+    def edited(text: str, kinds: str) -> str:
+        words = text.split()
+        places = RANDOM.sample(range(len(words)), len(words) // 5)
+        for at in sorted(places, reverse=True):
+            kind = RANDOM.choice(kinds)
+            words[at:at + 1] = {"d": [], "i": [words[at], "added"], "s": ["changed"]}[kind]
+        return " ".join(words)
+
+    docs = [(100 * k + i, f"{prose(30)} {edited(text, kinds)} {prose(30)}")
+            for k, kinds in enumerate(["d", "i", "dis"]) for i, text in items]
+    # Short sentences invented for the test.
+    short = [(50, "Quite short"), (51, "今天天气很好"), (52, "not there")]
+    docs += [(900, "This is quite short."), (901, "他说今天天气很好。"), (902, "quite a short one, not here, there; 今天很好")]
+    bench = spark.createDataFrame(items + short, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r for r in benchmark_matches(spark.createDataFrame(docs, DOCS), bench).collect()}
+    assert found.keys() == {(100 * k + i, i) for k in range(3) for i, _ in items} | {(900, 50), (901, 51)}
+    assert all(r.edits <= r.item_words // 5 for r in found.values())
+    assert (found[900, 50].first_word, found[900, 50].end_word) == (2, 4)
+
+
 def test_quality_on_rows_not_learned_from(spark):
     # Invented poor texts: shouted, repeated, or full of symbols.
     poor = [lambda: prose(80).upper().replace(" ", "!! "), lambda: " ".join([RANDOM.choice(WORDS)] * 80),

@@ -1,16 +1,12 @@
 """Benchmark passages in documents, also edited ones.
 
 Comparing every window of a corpus with every benchmark item by edit distance is out of
-reach.  A random walk (Chakraborty, Goldenberg and Koucky) turns edit distance into Hamming
-distance: it reads a sequence with a pointer that moves on or stays according to a random bit
-for the step and the word read, so two sequences that differ by few edits soon read the same
-words again.  Words at a few sampled steps then make a hash key that similar windows share
-with good probability; several independent walks reach the recall aimed at.  Whatever shares a
-key with an item is verified by its exact edit distance in words.
-
-Items are compared with windows of their own size at every word of every document.  Before
-the walks, windows are left out that hold more foreign words than the edits allowed, which no
-passage within that distance can.
+reach.  But each edit changes only the few runs of words that it touches: of an item's
+``n - q + 1`` runs of ``q`` words, a passage ``k`` edits away lacks ``q * k`` at most, and the
+others lie where the item has them, shifted by at most ``k`` words against each other.
+So documents are searched for the items' runs, and where enough of one item's runs line up,
+the exact edit distance in words decides.  No passage within the distance is missed, whatever
+the item's length and the kind of edits.
 """
 
 from __future__ import annotations
@@ -28,83 +24,44 @@ from pyspark.sql import functions as F
 from velodock.llm.batches import small_batches
 
 MAX_EDITS = 0.2  # per word of the item, rounded down
-MIN_WORDS = 5  # items with fewer words can't be told from ordinary prose
-WALKS = 10
-SAMPLES = 3
+RUN_WORDS = 3
 ITEMS_PER_PASS = 20_000  # bounds what is sent to the executors; further items take more passes
 _WORDS = re.compile(r"\w+")
+_UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _edits(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int]:
-    """Least word edits between ``item`` and a beginning of ``text``, and that one's length."""
+def _words(text: str) -> list[str]:
+    """Words in lower case; Chinese and Japanese characters are words of their own."""
+    text = text.lower()
+    return _WORDS.findall(text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text))
+
+
+def _runs(tokens: np.ndarray, words: int) -> np.ndarray:
+    """A hash of the ``words`` tokens from each position on."""
+    count = max(0, len(tokens) - words + 1)
+    value = np.zeros(count, np.uint64)
+    for i in range(words):
+        value = (value + tokens[i:i + count].astype(np.uint64)) * _FACTOR
+        value ^= value >> np.uint64(29)
+    return value
+
+
+def _edits(item: np.ndarray, text: np.ndarray, most: int, anywhere: bool) -> np.ndarray:
+    """Least word edits between ``item`` and a part of ``text``, for each end of the part.
+
+    The part begins with ``text`` or ``anywhere`` in it.  If all exceed ``most``, so do the
+    values returned, but they may be too low.
+    """
     steps = np.arange(len(text) + 1)
-    row = steps.copy()
+    row = np.zeros_like(steps) if anywhere else steps
     for i, word in enumerate(item, 1):
         best = np.minimum(row[1:] + 1, row[:-1] + (text != word))
         # Insertions: the least value to the left plus the distance from it.
         row = np.minimum.accumulate(np.concatenate(([i], best)) - steps) + steps
         if row.min() > most:
-            return most + 1, 0
-    end = int(row.argmin())
-    return int(row[end]), end
-
-
-class _Class:
-    """Items of similar length, hashed along shared random walks."""
-
-    def __init__(self, items: list[tuple[int, np.ndarray]], words: int, seed: int):
-        rng = np.random.default_rng(seed)
-        self.items = items
-        self.size = min(len(t) for _, t in items)  # walks stay within this many words
-        self.spare = int(max(len(t) for _, t in items) * MAX_EDITS)
-        self.known = np.zeros(words, bool)
-        for _, tokens in items:
-            self.known[tokens] = True
-        self.walks = []
-        for _ in range(WALKS):
-            at = np.sort(rng.choice(self.size, min(SAMPLES, self.size), replace=False))
-            moves = rng.integers(0, 2, (at[-1] + 1, words), np.uint8)
-            keys = defaultdict(list)
-            for n, (_, tokens) in enumerate(items):
-                keys[tuple(int(k[0]) for k in self.walk(tokens, np.zeros(1, np.int64), at, moves))].append(n)
-            allowed = np.zeros((len(at), words), bool)
-            for key in keys:
-                allowed[np.arange(len(at)), key] = True
-            self.walks.append((at, moves, allowed, dict(keys)))
-
-    @staticmethod
-    def walk(tokens, pointer, at, moves) -> list[np.ndarray]:
-        read = []
-        for step in range(at[-1] + 1):
-            word = tokens[pointer]
-            if step in at:
-                read.append(word)
-            pointer = pointer + moves[step, word]
-        return read
-
-    def candidates(self, tokens: np.ndarray) -> set[tuple[int, int]]:
-        """Window starts and items that share a key."""
-        found: set[tuple[int, int]] = set()
-        if len(tokens) < self.size:
-            return found
-        held = np.concatenate(([0], np.cumsum(self.known[tokens])))
-        starts = np.flatnonzero(held[self.size:] - held[:-self.size] >= self.size - self.spare)
-        for at, moves, allowed, keys in self.walks:
-            start, pointer, read = starts, starts, []
-            for step in range(at[-1] + 1):
-                if not len(start):
-                    break
-                word = tokens[pointer]
-                if step in at:
-                    # Windows that read a word no item has here can't complete a key.
-                    fits = allowed[len(read), word]
-                    start, pointer, word = start[fits], pointer[fits], word[fits]
-                    read = [r[fits] for r in read] + [word]
-                pointer = pointer + moves[step, word]
-            else:
-                for s, *key in zip(start.tolist(), *(r.tolist() for r in read)):
-                    found.update((s, n) for n in keys.get(tuple(key), ()))
-        return found
+            break
+    return row
 
 
 class _Index:
@@ -112,37 +69,84 @@ class _Index:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.words: dict[str, int] = {}
-        classes = defaultdict(list)
+        self.items: list[tuple[int, np.ndarray]] = []
+        most, needed, runs = [], [], defaultdict(list)
         for item_id, text in items:
-            tokens = np.array([self.words.setdefault(w, len(self.words) + 1)
-                               for w in _WORDS.findall(text.lower())], np.int32)
-            if len(tokens) >= MIN_WORDS:
-                classes[int(np.log(len(tokens)) / np.log(1.3))].append((item_id, tokens))
-        self.classes = [_Class(c, len(self.words) + 1, k) for k, c in sorted(classes.items())]
+            tokens = np.array([self.words.setdefault(w, len(self.words) + 1) for w in _words(text)], np.int32)
+            if not len(tokens):
+                continue
+            edits = int(len(tokens) * MAX_EDITS)
+            left = lambda size: len(tokens) - size + 1 - size * edits
+            # Whole items if no edit is allowed; else runs of which at least two are left.
+            size = len(tokens) if not edits else RUN_WORDS if left(RUN_WORDS) >= 2 else 2
+            found = _runs(tokens, size)
+            runs[size].append((found, np.full(len(found), len(self.items)), np.arange(len(found))))
+            self.items.append((item_id, tokens))
+            most.append(edits)
+            needed.append(left(size))
+        self.most, self.needed = np.array(most, np.int64), np.array(needed, np.int64)
+        self.runs = []
+        for size, parts in runs.items():
+            keys, item, place = (np.concatenate(p) for p in zip(*parts))
+            order = np.argsort(keys, kind="stable")
+            self.runs.append((size, item[order], place[order],
+                              *np.unique(keys[order], return_index=True, return_counts=True)))
+
+    def candidates(self, tokens: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Text number, item, and the first and last word at which a passage may begin."""
+        for size, items, places, keys, first, count in self.runs:
+            known = np.concatenate(([0], np.cumsum(tokens != 0)))
+            at = np.flatnonzero(known[size:] - known[:-size] == size)
+            values = _runs(tokens, size)[at]
+            key = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
+            hit = keys[key] == values
+            at, key = at[hit], key[hit]
+            # One row per run of an item and place in the texts that has it.
+            times = count[key]
+            row = np.repeat(first[key] - np.cumsum(times) + times, times) + np.arange(times.sum())
+            at, item = np.repeat(at, times), items[row]
+            start = at - places[row]
+            group = (np.searchsorted(begins, at, "right") - 1) * len(self.items) + item
+            order = np.lexsort((start, group))
+            start, group, item = start[order], group[order], item[order]
+            last = np.arange(len(order)) + self.needed[item] - 1
+            inside = np.flatnonzero(last < len(order))
+            last = last[inside]
+            fits = (group[last] == group[inside]) & (start[last] - start[inside] <= self.most[item[inside]])
+            low = (start - self.most[item])[inside[fits]]
+            high = (start + self.most[item])[inside[fits]]
+            group = group[inside[fits]]
+            if not len(group):
+                continue
+            # Ranges that overlap are searched as one.
+            new = np.concatenate(([True], (group[1:] != group[:-1]) | (low[1:] > high[:-1])))
+            ends = np.concatenate((np.flatnonzero(new)[1:], [len(new)])) - 1
+            for g, a, b in zip(group[new].tolist(), low[new].tolist(), high[ends].tolist()):
+                yield *divmod(g, len(self.items)), a, b
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int, int]]:
         """Per text and item found: text number, item, words, edits, first word, last word + 1."""
-        # Texts are read as one sequence, kept apart by gaps of foreign words.
-        gap = max((max(len(t) for _, t in c.items) for c in self.classes), default=0) + 1
-        parts, begins, at = [], [], 0
+        # Texts are read as one sequence, each followed by a foreign word.
+        parts, begins = [np.zeros(0, np.int32)], [0]
         for text in texts:
-            words = _WORDS.findall(text.lower())
-            begins.append(at)
-            parts += [np.fromiter(map(self.words.get, words, repeat(0)), np.int32, len(words)),
-                      np.zeros(gap, np.int32)]
-            at += len(words) + gap
-        tokens = np.concatenate(parts) if parts else np.zeros(0, np.int32)
+            words = _words(text)
+            parts += [np.fromiter(map(self.words.get, words, repeat(0)), np.int32, len(words)), np.zeros(1, np.int32)]
+            begins.append(begins[-1] + len(words) + 1)
+        tokens = np.concatenate(parts)
         best: dict[tuple[int, int], tuple] = {}
-        for group in self.classes:
-            for start, n in group.candidates(tokens):
-                item_id, item = group.items[n]
-                most = int(len(item) * MAX_EDITS)
-                edits, length = _edits(item, tokens[start:start + len(item) + most], most)
-                if edits <= most:
-                    doc = int(np.searchsorted(begins, start, "right")) - 1
-                    first = start - begins[doc]
-                    row = (edits, first, first + length, len(item))
-                    best[doc, item_id] = min(best.get((doc, item_id), row), row)
+        for doc, n, low, high in self.candidates(tokens, np.array(begins)):
+            item_id, item = self.items[n]
+            most, begin = int(self.most[n]), begins[doc]
+            low = max(low, begin)
+            text = tokens[low:min(high + len(item) + most, begins[doc + 1] - 1)]
+            # Read backwards, parts end where passages begin; the first of the best is taken.
+            edits = _edits(item[::-1], text[::-1], most, anywhere=True)[::-1]
+            if edits.min() <= most:
+                first = int(edits.argmin())
+                length = int(_edits(item, text[first:first + len(item) + most], most, anywhere=False).argmin())
+                first += low - begin
+                row = (int(edits.min()), first, first + length, len(item))
+                best[doc, item_id] = min(best.get((doc, item_id), row), row)
         for (doc, item_id), (edits, first, end, size) in best.items():
             yield doc, item_id, size, edits, first, end
 
@@ -155,7 +159,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passage per document and item: ``doc_id``, ``item_id``, ``item_words``, ``edits``,
     ``first_word`` and ``end_word`` (counted from 0, the end not included).
 
-    Null texts, null ids of items, and items of fewer than five words match nothing.
+    Items of fewer than five words are thus matched exactly.  Chinese and Japanese characters
+    count as words.  Null texts, null ids of items, and items without a word match nothing.
     Repeated items count once, repeated documents give a row each, other columns are ignored,
     and no items or documents give no rows.  Documents are never shuffled.
     """
