@@ -78,6 +78,18 @@ def test_main_text_of_a_page():
     assert main_text("plain text, no markup") == "plain text, no markup"
 
 
+def test_short_parts_of_an_article_are_kept():
+    long = "A long paragraph, with many words and marks; it goes on. " * 9
+    parts = ["Title", long.strip(), *[f"Item {i} of a list without any mark" for i in range(6)], long.strip(),
+             "Cell", "12", "A short quote", long.strip()]
+    items = "".join(f"<li>{p}" for p in parts[2:8])
+    text = (f"<h1>Title</h1><p>{long}</p><ul>{items}</ul><p>{long}</p><table><tr><td>Cell<td>12</table>"
+            f"<blockquote>A short quote</blockquote><div class='share'>Share</div><p>{long}</p>")
+    for tag in ("article", "div"):
+        page = f"<body><div><a href='/'>Home</a></div><{tag}>{text}</{tag}><div><a href='/x'>More</a></div></body>"
+        assert main_text(page).split("\n") == parts
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "t"), (1, "u", PAGE, "t"), (2, None, None, None)],
                                   "page_id int, url string, html string, text string")

@@ -3,13 +3,16 @@
 A page's content shares a few paths of block elements, which carry long runs of punctuated
 text; menus and lists of links do not.  Text length and punctuation are summed per path from
 the root to the block, divided by the number of blocks, fused into one score, and smoothed
-with the scores of the neighbouring blocks.  Paths above a share of the page's best are
-content; the headings among them belong to it.  Parts that say what they are (navigation,
-forms, scripts, adverts, comments and the like) never take part.
+with the scores of the neighbouring blocks.  The element that holds the best paths is the
+content's container, and all its blocks are content, short list items and table cells too.
+Outside it, paths above a share of the page's best are content, with the headings among them.
+Parts that say what they are (navigation, forms, scripts, adverts, comments and the like)
+never take part.
 """
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from velodock.llm.batches import small_batches
 
 THRESHOLD = 0.15  # of the best path's score
+CONTAINED = 0.5  # of the best path's score; such paths lie in the content's container
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt "
                     "ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -34,6 +38,9 @@ _SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert|adverts|advertisement|banner|sponsored|promo|cookies?|consent|notice|"
     r"newsletter|subscribe|comments?|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|"
     r"masthead|share|sharing|social|related|popup|modal|contentinfo|complementary|search)(?=\s|$)", re.I)
+# Parts of a text, which don't hold all of it.
+_PIECES = _HEADINGS | frozenset("p ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre "
+                                "figure figcaption details summary address".split())
 _CLOSES_P = frozenset("address article aside blockquote center details dir div dl fieldset figure footer "
                       "form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -46,16 +53,19 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool]] = []  # tag, whether its text is skipped
+        self.stack: list[tuple[str, bool, int]] = []  # tag, whether its text is skipped, number
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []  # path, text, length of links
+        self.inside: list[tuple[int, ...]] = []  # per block, the numbers of its path's elements
+        self.count = 0
         self.text: list[str] = []
         self.linked = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = tuple(tag for tag, _ in self.stack if tag not in _INLINE)
+            path = tuple(tag for tag, *_ in self.stack if tag not in _INLINE)
             self.blocks.append((path, text, self.linked))
+            self.inside.append(tuple(number for tag, _, number in self.stack if tag not in _INLINE))
         self.text, self.linked = [], 0
 
     def pop_to(self, tags: tuple[str, ...], walls: tuple[str, ...]) -> None:
@@ -81,14 +91,15 @@ class _Blocks(HTMLParser):
             return
         skipped = bool(self.stack) and self.stack[-1][1]
         if not skipped:
-            skipped = tag in _SKIPPED or tag == "header" and all(t != "article" for t, _ in self.stack)
+            skipped = tag in _SKIPPED or tag == "header" and all(t != "article" for t, *_ in self.stack)
         if not skipped and attrs and tag not in _FRAME:
             own = dict(attrs)
             names = " ".join(own.get(a) or "" for a in ("class", "id", "role"))
             skipped = (bool(_SKIPPED_NAMES.search(names)) or "hidden" in own
                        or own.get("aria-hidden") == "true"
                        or "display:none" in (own.get("style") or "").replace(" ", "").lower())
-        self.stack.append((tag, skipped))
+        self.count += 1
+        self.stack.append((tag, skipped, self.count))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -105,10 +116,21 @@ class _Blocks(HTMLParser):
         if self.stack and self.stack[-1][1]:
             return
         self.text.append(data)
-        if any(tag == "a" for tag, _ in self.stack):
+        if any(tag == "a" for tag, *_ in self.stack):
             self.linked += len(data.strip())
 
 
+def _container(blocks: list[tuple[tuple[str, ...], tuple[int, ...]]]) -> tuple[int, ...]:
+    """The innermost element that holds all ``blocks`` and may hold a whole text, as its path."""
+    path, inside = blocks[0]
+    depth = min(len(os.path.commonprefix([inside, other])) for _, other in blocks)
+    while depth and path[depth - 1] in _PIECES:
+        depth -= 1
+    if "article" in path[:depth]:
+        depth = path.index("article") + 1
+    return inside[:depth]
+
+
 def main_text(html: str | None) -> str:
     """The content blocks of a page, one per line in page order; empty if there are none.
 
@@ -141,9 +163,15 @@ def main_text(html: str | None) -> str:
     score = {path: sum(v) / len(v) for path, v in smooth.items()}
     least = THRESHOLD * max(score.values())
     chosen = {path for path, value in score.items() if value >= least and fused[path] > 0}
+    if not chosen:
+        return ""
+    best = CONTAINED * max(score[path] for path in chosen)
+    container = _container([(path, inside) for (path, *_), inside in zip(blocks, parser.inside)
+                            if path in chosen and score[path] >= best])
     parents = {path[:-1] for path in chosen}
-    return "\n".join(text for path, text, _ in blocks if path in chosen or (
-        path and path[-1] in _HEADINGS and path[:-1] in parents))
+    return "\n".join(text for (path, text, _), inside in zip(blocks, parser.inside)
+                     if inside[:len(container)] == container or path in chosen or (
+                         path and path[-1] in _HEADINGS and path[:-1] in parents))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
