@@ -146,6 +146,14 @@ def test_longer_lines_recur_in_fewer_documents(spark):
     assert sorted(r.text for r in drop_recurring_lines(docs).collect()) == [f"{two} {i}" for i in range(5)]
 
 
+def test_rows_of_figures_recur_by_their_exact_text_only(spark):
+    own = lambda i: [f"{i} {i * 7} {i * 9}", f"Paris {i} {i + 3}", f"| {i} | {i} | {i} | {i} |", f"- {i}.5 -"]
+    shared = "10 20 30"
+    docs = spark.createDataFrame([(i, "\n".join(own(i) + [shared, f"Printed on page {i}"])) for i in range(12)], DOCS)
+    got = {r.doc_id: r.text.split("\n") for r in drop_recurring_lines(docs).collect()}
+    assert got == {0: own(0) + [shared, "Printed on page 0"]} | {i: own(i) for i in range(1, 12)}
+
+
 def test_lines_of_long_documents_are_found_by_position(spark):
     shared = [f"shared line {chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
     docs = spark.createDataFrame([(d, "\n".join(x for i, s in enumerate(shared) for x in (s, f"own {chr(97 + d)} {'z' * i}")))

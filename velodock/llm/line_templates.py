@@ -10,7 +10,8 @@ documents is dropped from all but the first of them.
 
 Short lines may recur by chance, long ones hardly: the longer a line, the fewer documents have
 to share its exact text, down to two for a passage of fifty words.  Templates with open parts
-always need the full number, since what stands in those parts may be a document's own.
+always need the full number, since what stands in those parts may be a document's own.  Lines
+with more variable fields than constant words, such as rows of figures, have no template.
 
 Everything runs on Spark's own functions.  A line is a few 64-bit template keys from the
 first step on; text is shuffled once, to the documents that lose lines.
@@ -31,6 +32,9 @@ LEADING_TOKENS = 3
 PARTS = 3  # of the tokens after the leading ones; one of them may vary
 MIN_GENERALISED = 8  # tokens; shorter lines may only vary in fields with digits
 _FIELD = "[0-9][^ \n]*"  # a variable field: a token from its first digit on
+_MASK = "<*>"
+_CONSTANT = r"(?<![^ ])[^ <]*\p{L}[^ <]*(?![^ ])"  # a token with a letter and no field
+MIN_CONSTANTS = 2  # words of a template with fields
 
 
 def template_keys(line: Column, text: Column) -> Column:
@@ -47,9 +51,14 @@ def template_keys(line: Column, text: Column) -> Column:
               for i in range(PARTS)]
     words = F.least(F.lit(LONG_WORDS), F.greatest(n, F.floor(F.octet_length(text) / _BYTES_PER_WORD)))
     exact = key(text).bitwiseOR(words.cast("bigint"))
-    whole = F.when(line == text, F.array(exact)).otherwise(F.array(exact, key(line)))
-    return F.when(F.trim(line) == "", F.array().cast("array<bigint>")).when(
-        n < MIN_GENERALISED, whole).otherwise(F.concat(whole, F.array(*varied)))
+    fields = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(_MASK), F.lit("")))) / len(_MASK)
+    # Constant words beyond those that the template must have.
+    spare = F.regexp_count(line, F.lit(_CONSTANT)) - F.greatest(fields, F.lit(MIN_CONSTANTS))
+    with_fields = F.transform(F.array(spare), lambda left: F.when(left < 0, F.array(exact)).when(
+        (n < MIN_GENERALISED) | (left < F.ceil((n - LEADING_TOKENS) / PARTS)), F.array(exact, key(line)))
+        .otherwise(F.array(exact, key(line), *varied)))[0]
+    return (F.when(F.trim(line) == "", F.array().cast("array<bigint>")).when(line != text, with_fields)
+            .when(n < MIN_GENERALISED, F.array(exact)).otherwise(F.array(exact, *varied)))
 
 
 def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
@@ -62,7 +71,7 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
     shared_root(docs.sparkSession)
     keyed = (docs.where("text is not null")
              .select("doc_id", F.xxhash64("text").alias("digest"),
-                     F.zip_with(F.split(F.regexp_replace("text", _FIELD, "<*>"), "\n"), F.split("text", "\n"),
+                     F.zip_with(F.split(F.regexp_replace("text", _FIELD, _MASK), "\n"), F.split("text", "\n"),
                                 template_keys).alias("keys"))
              .checkpoint())
     words = F.col("key").bitwiseAND(F.lit((1 << _LENGTH_BITS) - 1))
