@@ -90,6 +90,16 @@ def test_short_parts_of_an_article_are_kept():
         assert main_text(page).split("\n") == parts
 
 
+def test_wrappers_named_after_the_layout_are_read():
+    text = "<h1>Title</h1><p>A paragraph, with some words and marks; it goes on.</p>"
+    around = "<div class='main-nav'>Menu, one.</div><div id='comments'><article class='comment'><p>Nice, {}.</p></article></div>"
+    for name in ("layout no-sidebar", "site has-sidebar", "right-sidebar", "menu"):
+        for inner in (f"<article>{text}</article>", text):
+            page = f"<body><div class='{name}'>{inner}{around.format('yes ' * 3)}</div></body>"
+            assert main_text(page) == "Title\nA paragraph, with some words and marks; it goes on."
+    assert "Nice" not in main_text(f"<body><article>{text}</article>{around.format('yes ' * 99)}</body>")
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "t"), (1, "u", PAGE, "t"), (2, None, None, None)],
                                   "page_id int, url string, html string, text string")

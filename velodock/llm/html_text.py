@@ -33,11 +33,15 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _SKIPPED = frozenset("head title script style noscript template nav footer aside form button select "
                      "textarea iframe object svg canvas audio video menu dialog".split())
 _FRAME = frozenset(("html", "body", "main", "article"))
-# Last parts of class names and ids, and roles, of page parts that are not content.
+# Whole class names, ids and roles of page parts that are not content.  Others that end alike
+# tell how a page is laid out, such as no-sidebar.
 _SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert|adverts|advertisement|banner|sponsored|promo|cookies?|consent|notice|"
+    r"(?<!\S)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|sticky|header|footer|"
+    r"post|entry|article|blog|cookies?|email|user|social|google|banner|text|display|sidebar|widget|nav|menu)[_-]+)*"
+    r"(?:ads?|advert|adverts|advertisement|banner|sponsored|promo|cookies?|consent|notice|"
     r"newsletter|subscribe|comments?|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|"
-    r"masthead|share|sharing|social|related|popup|modal|contentinfo|complementary|search)(?=\s|$)", re.I)
+    r"masthead|share|sharing|social|related|popup|modal|contentinfo|complementary|search)(?!\S)", re.I)
+_COMMENT = re.compile("comment|reply", re.I)
 # Parts of a text, which don't hold all of it.
 _PIECES = _HEADINGS | frozenset("p ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre "
                                 "figure figcaption details summary address".split())
@@ -57,6 +61,8 @@ class _Blocks(HTMLParser):
         self.blocks: list[tuple[tuple[str, ...], str, int]] = []  # path, text, length of links
         self.inside: list[tuple[int, ...]] = []  # per block, the numbers of its path's elements
         self.count = 0
+        self.named: set[int] = set()  # elements with names of parts that are not content
+        self.holders: set[int] = set()  # those of them that hold a heading or an article
         self.text: list[str] = []
         self.linked = 0
 
@@ -92,13 +98,20 @@ class _Blocks(HTMLParser):
         skipped = bool(self.stack) and self.stack[-1][1]
         if not skipped:
             skipped = tag in _SKIPPED or tag == "header" and all(t != "article" for t, *_ in self.stack)
-        if not skipped and attrs and tag not in _FRAME:
+        self.count += 1
+        names = ""
+        if not skipped and attrs:
             own = dict(attrs)
             names = " ".join(own.get(a) or "" for a in ("class", "id", "role"))
-            skipped = (bool(_SKIPPED_NAMES.search(names)) or "hidden" in own
-                       or own.get("aria-hidden") == "true"
-                       or "display:none" in (own.get("style") or "").replace(" ", "").lower())
-        self.count += 1
+            if tag not in _FRAME:
+                skipped = ("hidden" in own or own.get("aria-hidden") == "true"
+                           or "display:none" in (own.get("style") or "").replace(" ", "").lower())
+                if _SKIPPED_NAMES.search(names):
+                    # Larger elements may turn out to hold the article.
+                    skipped = skipped or tag in _INLINE
+                    self.named.add(self.count)
+        if self.named and not skipped and (tag in ("h1", "main") or tag == "article" and not _COMMENT.search(names)):
+            self.holders.update(number for *_, number in self.stack if number in self.named)
         self.stack.append((tag, skipped, self.count))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -120,6 +133,19 @@ class _Blocks(HTMLParser):
             self.linked += len(data.strip())
 
 
+    def content(self) -> list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]:
+        """The blocks, with their elements, outside parts that are named as something else.
+
+        An element that holds a heading or an article and half of the page's text is no such part.
+        """
+        held: dict[int, int] = defaultdict(int)
+        for (_, text, linked), inside in zip(self.blocks, self.inside):
+            for number in (0, *self.holders.intersection(inside)):
+                held[number] += max(0, len(text) - linked)
+        skipped = self.named - {number for number in self.holders if 2 * held[number] >= held[0]}
+        return [(*block, inside) for block, inside in zip(self.blocks, self.inside) if skipped.isdisjoint(inside)]
+
+
 def _container(blocks: list[tuple[tuple[str, ...], tuple[int, ...]]]) -> tuple[int, ...]:
     """The innermost element that holds all ``blocks`` and may hold a whole text, as its path."""
     path, inside = blocks[0]
@@ -142,11 +168,11 @@ def main_text(html: str | None) -> str:
         parser.rawdata = ""
     parser.close()
     parser.flush()
-    blocks = parser.blocks
+    blocks = parser.content()
     if not blocks:
         return ""
     sums: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked in blocks:
+    for path, text, linked, _ in blocks:
         total = sums[path]
         total[0] += max(0, len(text) - linked)
         total[1] += len(_PUNCTUATION.findall(text)) * (linked < len(text))
@@ -155,9 +181,9 @@ def main_text(html: str | None) -> str:
     densest = max(s[1] / s[2] for s in sums.values()) or 1
     fused = {p: (s[0] / s[2] / longest + s[1] / s[2] / densest) / 2 for p, s in sums.items()}
 
-    row = [fused[path] for path, _, _ in blocks]
+    row = [fused[path] for path, *_ in blocks]
     smooth: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for i, (path, _, _) in enumerate(blocks):
+    for i, (path, *_) in enumerate(blocks):
         around = row[max(0, i - 1):i] + row[i + 1:i + 2]
         smooth[path].append(row[i] * 0.75 + 0.25 * sum(around) / len(around) if around else row[i])
     score = {path: sum(v) / len(v) for path, v in smooth.items()}
@@ -166,10 +192,10 @@ def main_text(html: str | None) -> str:
     if not chosen:
         return ""
     best = CONTAINED * max(score[path] for path in chosen)
-    container = _container([(path, inside) for (path, *_), inside in zip(blocks, parser.inside)
+    container = _container([(path, inside) for path, _, _, inside in blocks
                             if path in chosen and score[path] >= best])
     parents = {path[:-1] for path in chosen}
-    return "\n".join(text for (path, text, _), inside in zip(blocks, parser.inside)
+    return "\n".join(text for path, text, _, inside in blocks
                      if inside[:len(container)] == container or path in chosen or (
                          path and path[-1] in _HEADINGS and path[:-1] in parents))
 
