@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from velodock.llm.bpe import encode_documents, token_lengths
 from velodock.llm.decontamination import benchmark_matches
 from velodock.llm.embedding_dedup import embedding_groups
+from velodock.llm.filter_audit import audit_orders, failure_cells
 from velodock.llm.html_text import extract_main_text
 from velodock.llm.length_histogram import length_histogram
 from velodock.llm.line_templates import drop_recurring_lines
 from velodock.llm.pseudonyms import pseudonymise
 from velodock.llm.quality import fit_quality_model
 from velodock.llm.simhash import simhash_groups
+from velodock.llm.term_divergence import term_divergence
 
 GOOD_FROM = 0.3  # documents below this score are rejected
 HELD_OUT_SHARE = 5
@@ -84,3 +86,14 @@ def near_duplicate_embeddings(spark: SparkSession, source_dir: str) -> DataFrame
 def token_budget(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many tokens and documents remain at every context limit."""
     return length_histogram(token_lengths(read_table(spark, source_dir, "documents")))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each quality filter removes in every order of the filters, per language."""
+    return audit_orders(failure_cells(read_table(spark, source_dir, "documents"),
+                                      read_table(spark, source_dir, "labels")))
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the sources of each language differ in the terms they use."""
+    return term_divergence(read_table(spark, source_dir, "documents"))
