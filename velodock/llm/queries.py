@@ -17,6 +17,7 @@ from velodock.llm.length_histogram import length_histogram
 from velodock.llm.line_templates import drop_recurring_lines
 from velodock.llm.pseudonyms import pseudonymise
 from velodock.llm.quality import fit_quality_model
+from velodock.llm.repeated_bytes import remove_repeats
 from velodock.llm.simhash import simhash_groups
 from velodock.llm.term_divergence import term_divergence
 
@@ -88,6 +89,13 @@ def token_budget(spark: SparkSession, source_dir: str) -> DataFrame:
     return length_histogram(token_lengths(read_table(spark, source_dir, "documents")))
 
 
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the passages that occurred earlier."""
+    left = remove_repeats(read_table(spark, source_dir, "documents"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("text")).alias("n_removed"),
+                       F.size("spans").cast("bigint").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"))
+
+
 def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each quality filter removes in every order of the filters, per language."""
     return audit_orders(failure_cells(read_table(spark, source_dir, "documents"),
