@@ -39,8 +39,24 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(table: DataFrame, label: str) -> DataFrame:
-    """``table`` written to the shared folder and read back, so that its size is known."""
-    path = new_work_dir(table.sparkSession, label)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    """``table`` written to the shared folder and read back, so that its size is known.
+
+    The shuffle files behind it are of no more use and are dropped at once, where Spark can
+    do so (4.1 and later); the session's own choice holds again afterwards.
+    """
+    spark = table.sparkSession
+    path = new_work_dir(spark, label)
+    before = spark.conf.get(_DROP_SHUFFLES, None)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_DROP_SHUFFLES)
+        else:
+            spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(table.schema).parquet(path)
