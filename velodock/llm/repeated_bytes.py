@@ -41,7 +41,11 @@ _PLACE = np.uint64((2 << 20) - 1)
 
 
 def anchored_windows(text: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of neighbouring windows with one anchor: first start, windows, anchor's place, key."""
+    """Runs of neighbouring windows with one anchor.
+
+    Yields arrays: first start, number of windows, the anchor's place and hash, and a hash of the
+    run's text.
+    """
     data = np.frombuffer(text, np.uint8)
     for first in range(0, len(data) - length + 1, _SLAB):
         part = data[first:first + _SLAB + length - 1]
@@ -60,7 +64,13 @@ def anchored_windows(text: bytes, length: int = LENGTH) -> Iterator[tuple[np.nda
             least = np.minimum(least[:width - choices], least[choices - width:])
         starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         place = (least[starts] & _PLACE).astype(np.int64)
-        yield (starts + first, np.diff(starts, append=len(least)), place + first, gram[place].view(np.int64))
+        windows = np.diff(starts, append=len(least))
+        last = starts + windows + length - 1 - _GRAM
+        content = windows.astype(np.uint64)
+        for after in range(0, 2 * length, _GRAM):  # grams that cover the text together
+            content = (content + gram[np.minimum(starts + after, last)]) * _MIX
+            content ^= content >> np.uint64(32)
+        yield starts + first, windows, place + first, gram[place].view(np.int64), content.view(np.int64)
 
 
 def _anchors(docs: DataFrame, length: int) -> DataFrame:
@@ -73,15 +83,15 @@ def _anchors(docs: DataFrame, length: int) -> DataFrame:
                     runs.append(run)
                     rows.append(np.full(len(run[0]), i))
             if runs:
-                start, windows, place, key = map(np.concatenate, zip(*runs))
+                start, windows, place, key, content = map(np.concatenate, zip(*runs))
                 row = pa.array(np.concatenate(rows))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), batch["doc"].take(row), batch["digest"].take(row), pa.array(start),
+                    [pa.array(key), pa.array(content), batch["doc"].take(row), batch["digest"].take(row), pa.array(start),
                      pa.array(windows, pa.int32()), pa.array(place - start, pa.int32())],
-                    names=["key", "doc", "digest", "start", "windows", "before"])
+                    names=["key", "content", "doc", "digest", "start", "windows", "before"])
 
     return docs.where(F.length("text") >= length).mapInArrow(
-        find, "key bigint, doc bigint, digest bigint, start bigint, windows int, before int")
+        find, "key bigint, content bigint, doc bigint, digest bigint, start bigint, windows int, before int")
 
 
 def _cut(pieces: DataFrame, span: int, length: int) -> DataFrame:
@@ -104,10 +114,10 @@ def _cut(pieces: DataFrame, span: int, length: int) -> DataFrame:
             .select("key", "text", "doc", "digest", "start", "windows", "before"))
 
 
-def _different(pieces: DataFrame) -> DataFrame:
-    """The first piece of each text."""
+def _different(pieces: DataFrame, text: str = "text") -> DataFrame:
+    """The first piece of each text, which ``text`` holds or stands for."""
     place = F.struct("doc", "digest", "start", "windows", "before")
-    return pieces.groupBy("key", "text").agg(F.min(place).alias("first")).select("key", "text", "first.*")
+    return pieces.groupBy("key", text).agg(F.min(place).alias("first")).select("key", text, "first.*")
 
 
 def _heads(texts: np.ndarray, width: int) -> np.ndarray:
@@ -276,8 +286,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     often = anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     repeated = stored(anchors.join(often, "key"), "repeated")
 
-    pieces = _different(repeated.join(docs, document).withColumn(
-        "text", F.col("text").substr((F.col("start") + 1).cast("int"), F.col("windows") + (length - 1))))
+    # Texts are only fetched for pieces that differ.
+    piece = F.col("text").substr((F.col("start") + 1).cast("int"), F.col("windows") + (length - 1))
+    pieces = (_different(repeated, "content").join(docs, document)
+              .select("key", piece.alias("text"), *document, "start", "windows", "before"))
     found = []
     for span in (10, 1, None):
         pieces = stored(pieces, "pieces")
@@ -287,7 +299,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             break
         found.append(_merged(pieces.join(many, "key", "left_anti"), length))
         pieces = _different(_cut(pieces.join(many, "key", "left_semi"), span, length))
-    kept = reduce(DataFrame.unionAll, found)
+    kept = stored(reduce(DataFrame.unionAll, found), "kept")
 
     run = lambda first: F.struct("start", "windows", F.lit(first).alias("first"))
     runs = (repeated.select(*document, run(False).alias("run")).unionAll(kept.select(*document, run(True).alias("run")))
