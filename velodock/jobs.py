@@ -26,6 +26,7 @@ from velodock.plans import consolidate as C
 from velodock.plans.backfill import backfill
 from velodock.plans.daily import daily_refresh as run_daily_refresh
 from velodock.plans.rerun import history_before, same_day_rerun as run_same_day_rerun
+from velodock.plans import nearby as N
 from velodock.plans import readings as R
 from velodock.session import new_work_dir
 from velodock.sources.http import REGISTRY_URL, fetch_feeds
@@ -529,6 +530,21 @@ def unmatched_commune_stations(spark: SparkSession, source_dir: str) -> DataFram
                                         t["consolidate_station"], t["consolidate_city"])
 
 
+def nearest_alternative_station(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The nearest other station with a bike, and with a free dock, from every station."""
+    t = _tables(spark, source_dir)
+    return N.nearest_alternative_station(t["consolidate_station_statement"], t["consolidate_station"])
+
+
+def recovered_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Readings lost for want of a known commune, filed under the nearest one."""
+    wh = built_warehouse(spark, source_dir)
+    t = wh.tables()
+    return N.recovered_facts(_runs(spark, source_dir), t["consolidate_station_statement"],
+                             t["consolidate_station"], t["consolidate_city"],
+                             read_landing(spark, wh.landing_path))
+
+
 # ----------------------------------------------------------------------------- checks
 
 def not_null_check(spark: SparkSession, source_dir: str) -> DataFrame:

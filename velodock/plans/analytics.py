@@ -155,18 +155,19 @@ def stale_run_report(runs: DataFrame, stations: DataFrame,
     return out.select("run_date", "station_date", "statement_date", stale.alias("stale"))
 
 
-def unmatched_commune_stations(runs: DataFrame, statements: DataFrame, stations: DataFrame,
-                               cities: DataFrame) -> DataFrame:
-    """Per run, readings that reach no fact, by the first reason that applies.
+def reading_outcomes(runs: DataFrame, statements: DataFrame, stations: DataFrame,
+                     cities: DataFrame) -> DataFrame:
+    """Every reading of every run with the ``reason`` why it reaches no fact, else 'fact'.
 
     Reasons in order: no station row at T, unusable commune code, commune absent from
-    the cities at C.  ``readings = facts + no_station + bad_city_code + unknown_city``.
+    the cities at C.
     """
     cal = snapshot_calendar(runs, statements, stations, cities)
-    readings = statements.select("station_id", F.col("created_date").alias("_sdate")).join(
+    readings = statements.select("station_id", "bicycle_docks_available", "bicycle_available",
+                                 F.col("created_date").alias("_sdate")).join(
         cal, F.col("_sdate") == F.col("s_date"))
     st = stations.select(F.col("id").alias("_sid"), F.col("created_date").alias("_tdate"),
-                         "city_code", F.lit(True).alias("_has_station"))
+                         "city_code", "longitude", "latitude", F.lit(True).alias("_has_station"))
     r = readings.join(
         st, (F.col("station_id") == F.col("_sid")) & (F.col("t_date") == F.col("_tdate")),
         "left")
@@ -178,7 +179,17 @@ def unmatched_commune_stations(runs: DataFrame, statements: DataFrame, stations:
               .when(~is_usable_city_code("city_code"), "bad_city_code")
               .when(F.col("_has_city").isNull(), "unknown_city")
               .otherwise("fact"))
-    counts = r.withColumn("reason", reason).groupBy("run_date").agg(
+    return r.select("run_date", "c_date", "station_id", "longitude", "latitude",
+                    "bicycle_docks_available", "bicycle_available", reason.alias("reason"))
+
+
+def unmatched_commune_stations(runs: DataFrame, statements: DataFrame, stations: DataFrame,
+                               cities: DataFrame) -> DataFrame:
+    """Per run, readings that reach no fact, by the first reason that applies.
+
+    ``readings = facts + no_station + bad_city_code + unknown_city``.
+    """
+    counts = reading_outcomes(runs, statements, stations, cities).groupBy("run_date").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("reason") == "no_station").alias("no_station"),
         F.count_if(F.col("reason") == "bad_city_code").alias("bad_city_code"),

@@ -29,30 +29,52 @@ def moment_utc(text: Column) -> Column:
     return F.when(text.rlike(_TIME), local - F.make_dt_interval(mins=minutes))
 
 
-def reading_bodies(logs: FetchLogs) -> DataFrame:
+def good_bodies(polls: DataFrame, feeds: DataFrame) -> DataFrame:
     """Every good fetch of a known feed, parsed, with its missing reading fields."""
-    good = (logs.polls().where((F.col("source") == FEED_SOURCE) & (poll_kind() == GOOD))
+    good = (polls.where((F.col("source") == FEED_SOURCE) & (poll_kind() == GOOD))
             .withColumnRenamed("run_date", "created_date"))
-    return station_bodies(good, logs.feeds)
+    return station_bodies(good, feeds)
+
+
+def reading_bodies(logs: FetchLogs) -> DataFrame:
+    """The good fetches of ``logs``, as :func:`good_bodies` gives them."""
+    return good_bodies(logs.polls(), logs.feeds)
+
+
+def timed_records(bodies: DataFrame) -> DataFrame:
+    """Records with a code and a moment of reading, ``read_at``; bodies that lack a reading field are skipped."""
+    return (station_records(bodies.where(F.size("missing_reading") == 0), carry=("fetched_at",))
+            .withColumn("read_at", moment_utc(F.col("time_text")))
+            .where("code is not null and read_at is not null"))
 
 
 def reading_history(bodies: DataFrame) -> DataFrame:
     """One row per station and moment of reading, from :func:`reading_bodies`.
 
-    Bodies that lack a reading field are skipped.  Among records of one station and moment
-    the latest fetch wins, then the greatest fetch id, then the first record in the body;
-    the choice is a partial aggregate, so copies collapse before the shuffle.
+    Among records of one station and moment the latest fetch wins, then the greatest fetch id, then
+    the first record in the body; the choice is a partial aggregate, so copies collapse before the
+    shuffle.
     """
-    records = (station_records(bodies.where(F.size("missing_reading") == 0), carry=("fetched_at",))
-               .withColumn("read_at", moment_utc(F.col("time_text")))
-               .where("code is not null and read_at is not null"))
     newest = F.struct("fetched_at", "poll_id", -F.col("pos"))
-    return (records.groupBy("station_id", "read_at")
+    return (timed_records(bodies).groupBy("station_id", "read_at")
             .agg(F.max_by(F.struct("bikes", "docks"), newest).alias("r"))
             .select("station_id", "read_at", F.col("r.bikes").alias("bicycle_available"),
                     F.col("r.docks").alias("bicycle_docks_available")))
 
 
+def station_board(bodies: DataFrame) -> DataFrame:
+    """Each station's newest reading, with the name and status its record gives.
+
+    One row per station, from a single aggregate whose result does not depend on the order of
+    fetches or on copies.  Over a stream, that row is all the state there is of a station.
+    """
+    newest = F.struct("read_at", "fetched_at", "poll_id", -F.col("pos"))
+    return (timed_records(bodies).groupBy("station_id")
+            .agg(F.max_by(F.struct("name", "status", F.col("bikes").alias("bicycle_available"),
+                                   F.col("docks").alias("bicycle_docks_available"), "read_at"), newest).alias("r"))
+            .select("station_id", "r.*"))
+
+
 def station_outages(readings: DataFrame) -> DataFrame:
     """Spells in which a station had no bike, or no free dock, with their length.
 

@@ -152,6 +152,20 @@ FACT_STATION_STATEMENT = TableSpec(
 )
 
 # Write order matters: cities before stations (name lookup), dimensions before facts.
+# Kept by the live board's stream, apart from the six tables of the daily runs.
+STATION_BOARD = TableSpec(
+    name="station_board",
+    schema=StructType([
+        _s("station_id", StringType(), False),
+        _s("name", StringType()),
+        _s("status", StringType()),
+        _s("bicycle_available", IntegerType()),
+        _s("bicycle_docks_available", IntegerType()),
+        _s("read_at", TimestampNTZType()),
+    ]),
+    key=("station_id",),
+)
+
 ALL_TABLES: tuple[TableSpec, ...] = (
     CONSOLIDATE_CITY,
     CONSOLIDATE_STATION,
@@ -161,4 +175,4 @@ ALL_TABLES: tuple[TableSpec, ...] = (
     FACT_STATION_STATEMENT,
 )
 
-BY_NAME = {t.name: t for t in ALL_TABLES}
+BY_NAME = {t.name: t for t in (*ALL_TABLES, STATION_BOARD)}
