@@ -123,7 +123,7 @@ def kept_terms(local: DataFrame, min_documents: int = MIN_DOCUMENTS,
 
     # A stored table has a known size, so the strings are joined back without a shuffle while it is small.
     key = ["lang", "digest"]
-    terms = by_source(local.join(stored(often("digest"), "terms"), key), "digest").checkpoint()
+    terms = stored(by_source(local.join(stored(often("digest"), "often"), key), "digest"), "terms")
     one = terms.where("first = last").select("lang", F.col("first").alias("term"), "counts")
     several = terms.where("first <> last").select(key)
     if several.isEmpty():
@@ -182,7 +182,7 @@ def term_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top: in
     no rows.  ``digest`` makes a number of a term; any function gives the same result.
     """
     shared_root(docs.sparkSession)
-    kept = kept_terms(local_counts(docs).checkpoint(), min_documents, digest)
+    kept = kept_terms(stored(local_counts(docs), "counts"), min_documents, digest)
     totals = kept.select("lang", F.inline("counts")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = (docs.select(*_group(docs)).distinct().join(totals, ["lang", "source"], "left")
                .groupBy("lang").agg(F.array_sort(F.collect_list(F.struct(
