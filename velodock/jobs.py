@@ -17,6 +17,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velodock.catalog import declare_tables, describe_tables, fill_tables
 from velodock.functions import date_label, midnight, statement_date
 from velodock.operators.checks import duplicate_keys, null_counts, orphans
 from velodock.operators.dedup import keep_first
@@ -573,6 +574,19 @@ def table_scan(spark: SparkSession, source_dir: str,
     return spark.sql(sql)
 
 
+def create_tables(spark: SparkSession, source_dir: str, database: str | None = None) -> DataFrame:
+    """Declare the six tables in the catalog, fill them, and declare them again without loss.
+
+    ``database`` names where to; by default it is a new one with files in the shared folder.
+    """
+    folder = new_work_dir(spark, "tables")
+    database = database or folder.rpartition("/")[2].replace("-", "_")
+    declare_tables(spark, database, folder)
+    fill_tables(built_warehouse(spark, source_dir), database)
+    declare_tables(spark, database, folder)
+    return describe_tables(spark, database)
+
+
 # ----------------------------------------------------------------------------- runs
 
 def daily_refresh(spark: SparkSession, source_dir: str, run_date=None, cutoff=None) -> DataFrame:
