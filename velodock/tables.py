@@ -16,6 +16,7 @@ from pyspark.sql.types import (
     DateType,
     FloatType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -152,7 +153,21 @@ FACT_STATION_STATEMENT = TableSpec(
 )
 
 # Write order matters: cities before stations (name lookup), dimensions before facts.
-# Kept by the live board's stream, apart from the six tables of the daily runs.
+# What the incremental refresh did so far: the snapshot day of readings, stations and cities that
+# each run's facts came from, and the commune code found for each feed of one city.
+RUN_READS = TableSpec(
+    name="run_reads",
+    schema=StructType([_s(c, DateType()) for c in ("run_date", "s_date", "t_date", "c_date")]),
+    key=("run_date",),
+)
+CITY_CODES = TableSpec(
+    name="feed_city_codes",
+    schema=StructType([_s("feed_id", LongType()), _s("run_date", DateType()), _s("city_name", StringType()),
+                       _s("city_code", StringType())]),
+    key=("feed_id", "run_date"),
+)
+
+# Kept by the live board's stream.
 STATION_BOARD = TableSpec(
     name="station_board",
     schema=StructType([
@@ -175,4 +190,4 @@ ALL_TABLES: tuple[TableSpec, ...] = (
     FACT_STATION_STATEMENT,
 )
 
-BY_NAME = {t.name: t for t in (*ALL_TABLES, STATION_BOARD)}
+BY_NAME = {t.name: t for t in (*ALL_TABLES, RUN_READS, CITY_CODES, STATION_BOARD)}
