@@ -283,7 +283,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = _identified(docs)
     document = ["doc", "digest"]
     anchors = stored(_anchors(docs, length), "anchors")
-    often = anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Stored, so that Spark can split the many rows of a frequent key in the join.
+    often = stored(anchors.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "often")
     repeated = stored(anchors.join(often, "key"), "repeated")
 
     # Texts are only fetched for pieces that differ.
