@@ -485,6 +485,11 @@ def station_outages(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.station_outages(reading_history(spark, source_dir))
 
 
+def station_turnover_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bikes taken from and returned to each station per day, as far as readings show."""
+    return R.station_turnover_daily(reading_history(spark, source_dir))
+
+
 def station_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How likely each station has a bike or a free dock at a given hour."""
     return R.station_hourly_profile(reading_history(spark, source_dir))

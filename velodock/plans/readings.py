@@ -107,3 +107,20 @@ def station_hourly_profile(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataF
                  F.avg("bicycle_docks_available").alias("avg_docks"),
                  chance("bicycle_available").alias("bike_chance"),
                  chance("bicycle_docks_available").alias("dock_chance")))
+
+
+def station_turnover_daily(readings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Bikes taken from and returned to each station per local day, at the least.
+
+    A change is the difference to the station's reading before, however long ago, and belongs to
+    the day of the later one.  Readings without a count are passed over; bikes that came and went
+    between two readings stay unseen.
+    """
+    before = F.lag("bicycle_available").over(Window.partitionBy("station_id").orderBy("read_at"))
+    change = F.col("bicycle_available").cast("bigint") - before
+    day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), F.col("read_at")))
+    return (readings.where("bicycle_available is not null")
+            .select("station_id", day.alias("day"), change.alias("change")).where("change is not null")
+            .groupBy("station_id", "day")
+            .agg(F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("taken"),
+                 F.sum(F.greatest("change", F.lit(0))).alias("returned"), F.count("*").alias("changes")))
