@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_lines, keep_one_copy
 from velodock.llm.components import connected_components
-from velodock.llm.decontamination import benchmark_matches, drop_contaminated
+from velodock.llm.decontamination import LENGTHS, benchmark_matches, drop_contaminated, walks_needed
 from velodock.llm.embedding_dedup import embedding_groups
 from velodock.llm.quality import fit_quality_model
 from velodock.llm.revisits import canonical_url, resolve_revisits
@@ -154,6 +154,48 @@ def test_long_and_short_benchmark_items_are_all_found(spark):
     assert (found[900, 50].first_word, found[900, 50].end_word) == (2, 4)
 
 
+def least_edits(item: list[str], text: list[str]) -> int:
+    """Word edits between an item and the nearest passage of a text, by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        last, row[0] = row[0], i
+        for j, other in enumerate(text, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (word != other))
+    return min(row)
+
+
+def test_recall_of_edited_passages_against_all_comparisons(spark):
+    rng = random.Random(11)
+    items = [(i, " ".join(rng.choices(WORDS, k=n))) for i, n in enumerate([15, 20, 40, 80, 200] * 4)]
+    docs = []
+    for kind in "dis":
+        for i, text in items:
+            words = text.split()
+            for at in sorted(rng.sample(range(len(words)), len(words) // 5), reverse=True):
+                words[at:at + 1] = {"d": [], "i": [words[at], rng.choice(WORDS)], "s": [rng.choice(WORDS)]}[kind]
+            docs.append((len(docs), " ".join(rng.choices(WORDS, k=9) + words + rng.choices(WORDS, k=9))))
+    corpus = spark.createDataFrame(docs, DOCS).repartition(4)
+    found = {(r.doc_id, r.item_id) for r in benchmark_matches(corpus, spark.createDataFrame(items, "item_id int, text string")).collect()}
+    near = {(d, i) for d, text in docs for i, item in items
+            if least_edits(item.split(), text.split()) <= len(item.split()) // 5}
+    assert found <= near and len(near) >= len(docs)
+    for kind in range(3):
+        there = {(d, i) for d, i in near if d // 20 == kind}
+        assert len(found & there) >= 0.9 * len(there)
+
+
+def test_walks_follow_from_the_recall():
+    assert [walks_needed(n) for n in LENGTHS] == sorted(map(walks_needed, LENGTHS), reverse=True)
+
+
+def test_short_items_remove_no_documents(spark):
+    docs = spark.createDataFrame([(1, "return x"), (1, prose(30)), (None, "return y"), (None, None), (2, "")], DOCS)
+    copied = docs.where("length(text) > 50").first().text
+    bench = spark.createDataFrame([(1, "return"), (2, copied)], "item_id int, text string")
+    assert sorted(str(r.text) for r in drop_contaminated(docs, bench).collect()) == ["", "None", "return x", "return y"]
+    assert drop_contaminated(docs, bench.limit(0)).count() == 5
+
+
 def test_quality_on_rows_not_learned_from(spark):
     # Invented poor texts: shouted, repeated, or full of symbols.
     poor = [lambda: prose(80).upper().replace(" ", "!! "), lambda: " ".join([RANDOM.choice(WORDS)] * 80),

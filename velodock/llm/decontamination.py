@@ -1,20 +1,25 @@
 """Benchmark passages in documents, also edited ones.
 
 Comparing every window of a corpus with every benchmark item by edit distance is out of
-reach.  But each edit changes only the few runs of words that it touches: of an item's
-``n - q + 1`` runs of ``q`` words, a passage ``k`` edits away lacks ``q * k`` at most, and the
-others lie where the item has them, shifted by at most ``k`` words against each other.
-So documents are searched for the items' runs, and where enough of one item's runs line up,
-the exact edit distance in words decides.  No passage within the distance is missed, whatever
-the item's length and the kind of edits.
+reach.  The CGK embedding turns edits into plain differences: a walk over a text writes down
+the word it stands on at every step, and a random bit of that word and step says whether it
+moves on.  Two walks that an edit has put out of step soon fall into step again, since they
+then stand on different words and move at random.
+
+So windows that begin at each word of an item and of a document are embedded by the same
+walk, and a few sampled steps of it are their key (bit-sampling).  Windows are as long as the
+item, up to a length within which few edits fall.  Each further walk finds passages that the
+others missed; how many a class of item lengths needs is measured on made-up passages, until
+the stated recall is reached.  Where keys agree, the exact edit distance in words decides.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from itertools import repeat
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import count, repeat
 
 import numpy as np
 import pandas as pd
@@ -24,7 +29,12 @@ from pyspark.sql import functions as F
 from velodock.llm.batches import small_batches
 
 MAX_EDITS = 0.2  # per word of the item, rounded down
-RUN_WORDS = 3
+RECALL = 0.95  # of passages with as many edits as are allowed, for each kind of edit
+LENGTHS = (5, 10, 20, 40, 80, 160)  # least words of each class of items
+MAX_STEPS = 16  # of a walk, which moves on at every second one
+SAMPLES = 4  # steps whose words make a key
+MIN_PLACES = 3  # different ones among them; a walk that stood still says little
+MIN_REMOVAL_WORDS = 8  # shorter items occur in ordinary text by chance
 ITEMS_PER_PASS = 20_000  # bounds what is sent to the executors; further items take more passes
 _WORDS = re.compile(r"\w+")
 _UNSPACED = re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -47,6 +57,66 @@ def _runs(tokens: np.ndarray, words: int) -> np.ndarray:
     return value
 
 
+def _walk_keys(tokens: np.ndarray, steps: int, walk: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows with a key begin, and their keys.
+
+    Windows whose first or a sampled word is unknown (0), or lies behind the end, have none.
+    """
+    begins = np.flatnonzero(tokens)
+    sampled = np.sort(np.random.default_rng((steps, walk)).choice(steps, SAMPLES, replace=False)).tolist()
+    tokens = np.concatenate((tokens, np.zeros(steps, tokens.dtype)))
+    moves = (tokens.astype(np.uint64) + np.uint64(1 + (walk << 32))) * _FACTOR
+    moves = (moves ^ moves >> np.uint64(32)) * _FACTOR
+    moves = (moves >> np.uint64(32)).astype(np.int64)
+    at, last, n = begins.copy(), -1, len(begins)
+    key, places, known = np.zeros(n, np.uint64), np.zeros(n, np.int8), np.ones(n, bool)
+    for step in range(sampled[-1] + 1):
+        if step in sampled:
+            word = tokens[at]
+            key = (key + word.astype(np.uint64)) * _FACTOR
+            key ^= key >> np.uint64(29)
+            known &= word != 0
+            places += at != last
+            last = at.copy()
+        at += moves[at] >> step & 1
+    known &= places >= MIN_PLACES
+    return begins[known], key[known]
+
+
+def _steps(length: int) -> int:
+    return min(length, MAX_STEPS)
+
+
+@lru_cache
+def walks_needed(length: int, trials: int = 300) -> int:
+    """How many walks find ``RECALL`` of the passages with the most edits allowed.
+
+    Measured on random items of ``length`` words with words deleted, inserted or replaced.
+    """
+    rng = np.random.default_rng(length)
+    sides: tuple[list, list] = [], []
+    for trial in range(3 * trials):
+        item = rng.integers(1, 1 << 30, length)
+        places = rng.choice(length, int(length * MAX_EDITS), replace=False)
+        other = rng.integers(1, 1 << 30, len(places))
+        passage = np.delete(item, places) if trial < trials else np.insert(item, places, other)
+        if trial >= 2 * trials:
+            passage = item.copy()
+            passage[places] = other
+        for side, text in zip(sides, (item, np.concatenate((passage, rng.integers(1, 1 << 30, MAX_STEPS))))):
+            side.append(np.concatenate((text, np.zeros(MAX_STEPS, np.int64))))
+    texts = [np.concatenate(side) for side in sides]
+    owner = [np.repeat(np.arange(3 * trials), [len(t) for t in side]) for side in sides]
+    found = np.zeros(3 * trials, bool)
+    for walk in count():
+        (item, keys), (_, others) = (
+            (side[at], keys ^ side[at].astype(np.uint64))
+            for side, (at, keys) in zip(owner, (_walk_keys(t, _steps(length), walk) for t in texts)))
+        found[item[np.isin(keys, others)]] = True
+        if found.reshape(3, trials).mean(axis=1).min() >= RECALL:
+            return walk + 1
+
+
 def _edits(item: np.ndarray, text: np.ndarray, most: int, anywhere: bool) -> np.ndarray:
     """Least word edits between ``item`` and a part of ``text``, for each end of the part.
 
@@ -70,59 +140,65 @@ class _Index:
     def __init__(self, items: list[tuple[int, str]]):
         self.words: dict[str, int] = {}
         self.items: list[tuple[int, np.ndarray]] = []
-        most, needed, runs = [], [], defaultdict(list)
+        most, tables = [], defaultdict(list)
         for item_id, text in items:
             tokens = np.array([self.words.setdefault(w, len(self.words) + 1) for w in _words(text)], np.int32)
             if not len(tokens):
                 continue
             edits = int(len(tokens) * MAX_EDITS)
-            left = lambda size: len(tokens) - size + 1 - size * edits
-            # Whole items if no edit is allowed; else runs of which at least two are left.
-            size = len(tokens) if not edits else RUN_WORDS if left(RUN_WORDS) >= 2 else 2
-            found = _runs(tokens, size)
-            runs[size].append((found, np.full(len(found), len(self.items)), np.arange(len(found))))
+            if edits:
+                length = max(n for n in LENGTHS if n <= len(tokens))
+                searches = [(_steps(length), walk) for walk in range(walks_needed(length))]
+            else:  # whole items, without a walk
+                searches = [(len(tokens), None)]
+            for search in searches:
+                places, keys = self.keys(tokens, *search)
+                tables[search].append((keys, np.full(len(places), len(self.items)), places))
             self.items.append((item_id, tokens))
             most.append(edits)
-            needed.append(left(size))
-        self.most, self.needed = np.array(most, np.int64), np.array(needed, np.int64)
-        self.runs = []
-        for size, parts in runs.items():
+        self.most = np.array(most, np.int64)
+        self.tables = []
+        for search, parts in tables.items():
             keys, item, place = (np.concatenate(p) for p in zip(*parts))
-            order = np.argsort(keys, kind="stable")
-            self.runs.append((size, item[order], place[order],
-                              *np.unique(keys[order], return_index=True, return_counts=True)))
+            if len(keys):
+                order = np.argsort(keys, kind="stable")
+                self.tables.append((search, item[order], place[order],
+                                    *np.unique(keys[order], return_index=True, return_counts=True)))
+
+    @staticmethod
+    def keys(tokens: np.ndarray, size: int, walk: int | None) -> tuple[np.ndarray, np.ndarray]:
+        if walk is not None:
+            return _walk_keys(tokens, size, walk)
+        known = np.concatenate(([0], np.cumsum(tokens != 0)))
+        at = np.flatnonzero(known[size:] - known[:-size] == size)
+        return at, _runs(tokens, size)[at]
 
     def candidates(self, tokens: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """Text number, item, and the first and last word at which a passage may begin."""
-        for size, items, places, keys, first, count in self.runs:
-            known = np.concatenate(([0], np.cumsum(tokens != 0)))
-            at = np.flatnonzero(known[size:] - known[:-size] == size)
-            values = _runs(tokens, size)[at]
+        groups, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for search, items, places, keys, first, times in self.tables:
+            at, values = self.keys(tokens, *search)
             key = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
             hit = keys[key] == values
             at, key = at[hit], key[hit]
-            # One row per run of an item and place in the texts that has it.
-            times = count[key]
-            row = np.repeat(first[key] - np.cumsum(times) + times, times) + np.arange(times.sum())
-            at, item = np.repeat(at, times), items[row]
-            start = at - places[row]
-            group = (np.searchsorted(begins, at, "right") - 1) * len(self.items) + item
-            order = np.lexsort((start, group))
-            start, group, item = start[order], group[order], item[order]
-            last = np.arange(len(order)) + self.needed[item] - 1
-            inside = np.flatnonzero(last < len(order))
-            last = last[inside]
-            fits = (group[last] == group[inside]) & (start[last] - start[inside] <= self.most[item[inside]])
-            low = (start - self.most[item])[inside[fits]]
-            high = (start + self.most[item])[inside[fits]]
-            group = group[inside[fits]]
-            if not len(group):
-                continue
-            # Ranges that overlap are searched as one.
-            new = np.concatenate(([True], (group[1:] != group[:-1]) | (low[1:] > high[:-1])))
-            ends = np.concatenate((np.flatnonzero(new)[1:], [len(new)])) - 1
-            for g, a, b in zip(group[new].tolist(), low[new].tolist(), high[ends].tolist()):
-                yield *divmod(g, len(self.items)), a, b
+            # One row per window of an item and place in the texts that agree.
+            size = times[key]
+            row = np.repeat(first[key] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            at = np.repeat(at, size)
+            groups.append((np.searchsorted(begins, at, "right") - 1) * len(self.items) + items[row])
+            starts.append(at - places[row])
+        group, start = np.concatenate(groups), np.concatenate(starts)
+        if not len(group):
+            return
+        order = np.lexsort((start, group))
+        group, start = group[order], start[order]
+        most = self.most[group % len(self.items)]
+        low, high = start - most, start + most
+        # Ranges that overlap are searched as one.
+        new = np.concatenate(([True], (group[1:] != group[:-1]) | (low[1:] > high[:-1])))
+        ends = np.concatenate((np.flatnonzero(new)[1:], [len(new)])) - 1
+        for g, a, b in zip(group[new].tolist(), low[new].tolist(), high[ends].tolist()):
+            yield *divmod(g, len(self.items)), a, b
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int, int]]:
         """Per text and item found: text number, item, words, edits, first word, last word + 1."""
@@ -151,13 +227,27 @@ class _Index:
             yield doc, item_id, size, edits, first, end
 
 
+def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The usable items, as many at a time as one index takes."""
+    items = []
+    usable = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
+    for row in usable.orderBy("item_id", "text").toLocalIterator():
+        items.append((row.item_id, row.text))
+        if len(items) == ITEMS_PER_PASS:
+            yield items
+            items = []
+    if items:
+        yield items
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find the items of ``benchmark`` (``item_id``, ``text``) that documents contain.
 
     A document contains an item if a passage of it is at most one word edit per five words of
     the item away; letter case, punctuation and white space don't count.  Returns the best
-    passage per document and item: ``doc_id``, ``item_id``, ``item_words``, ``edits``,
-    ``first_word`` and ``end_word`` (counted from 0, the end not included).
+    passage found per document and item: ``doc_id``, ``item_id``, ``item_words``, ``edits``,
+    ``first_word`` and ``end_word`` (counted from 0, the end not included).  No other passage
+    is returned; of those with as many edits as allowed, ``RECALL`` is found, of copies all.
 
     Items of fewer than five words are thus matched exactly.  Chinese and Japanese characters
     count as words.  Null texts, null ids of items, and items without a word match nothing.
@@ -179,18 +269,34 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         return docs.select("doc_id", "text").where("text is not null").mapInPandas(scan, schema)
 
-    found, items = None, []
-    usable = benchmark.where("item_id is not null and text is not null").select("item_id", "text").distinct()
-    for row in usable.orderBy("item_id", "text").toLocalIterator():
-        items.append((row.item_id, row.text))
-        if len(items) == ITEMS_PER_PASS:
-            found, items = search(items) if found is None else found.union(search(items)), []
-    if items or found is None:
+    found = None
+    for items in _passes(benchmark):
         found = search(items) if found is None else found.union(search(items))
-    return found
+    return search([]) if found is None else found
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = MIN_REMOVAL_WORDS) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item of ``min_words`` or more.
+
+    Shorter items, a single word for instance, would take ordinary documents along.  Each row is
+    judged by its own text, so null and repeated ids don't matter; null and empty texts stay.
+    """
+    spark = docs.sparkSession
+    small_batches(spark)
+
+    def clean(items: list[tuple[int, str]]) -> Callable:
+        index = spark.sparkContext.broadcast(_Index(items))
+
+        @F.pandas_udf("boolean")
+        def is_clean(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in texts:
+                keep = np.ones(len(batch), bool)
+                keep[[doc for doc, *_ in index.value.matches(batch.to_list())]] = False
+                yield pd.Series(keep)
 
+        return is_clean
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    found = benchmark_matches(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    for items in _passes(benchmark):
+        if items := [(i, text) for i, text in items if len(_words(text)) >= min_words]:
+            docs = docs.where(clean(items)(F.coalesce("text", F.lit(""))))
+    return docs
