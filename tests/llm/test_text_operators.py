@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -100,6 +101,29 @@ def test_wrappers_named_after_the_layout_are_read():
     assert "Nice" not in main_text(f"<body><article>{text}</article>{around.format('yes ' * 99)}</body>")
 
 
+PARTS = """reader-comments comment-list ad-container related-posts share-buttons newsletter-signup cookie-bar
+alert advertisement sidebar_left widget-area breadcrumb site-footer promo-box socialLinks popup-overlay
+subscribe-form sponsored-content site-notice disqus_thread"""
+
+
+def test_named_parts_are_left_out_inside_and_beside_the_article():
+    text = "<h1>Title</h1><p>A paragraph, with some words and marks; it goes on.</p>"
+    code = "<pre><code>x = 1 <span class='hljs-comment'># one, of course</span></code></pre>"
+    for name in PARTS.split():
+        part = f"<div class='{name}'><p>Something else, said here; and more of it.</p></div>"
+        for tag in ("article", "div"):
+            for page in (f"<{tag}>{text}{part}{code}</{tag}>", f"{part}<{tag}>{text}{code}</{tag}>{part}"):
+                assert main_text(f"<body>{page}</body>") == (
+                    "Title\nA paragraph, with some words and marks; it goes on.\nx = 1 # one, of course"), name
+
+
+def test_deeply_nested_pages_take_time_in_proportion():
+    start = time.perf_counter()
+    assert main_text("<div>some, text" * 50_000).count("\n") == 49_999
+    assert main_text("<div>" * 50_000 + "text" + "</span></div>" * 50_000) == "text"
+    assert time.perf_counter() - start < 30  # seconds; hours if each block looked at all elements around it
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "t"), (1, "u", PAGE, "t"), (2, None, None, None)],
                                   "page_id int, url string, html string, text string")

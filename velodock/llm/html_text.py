@@ -12,11 +12,11 @@ never take part.
 
 from __future__ import annotations
 
-import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,14 +33,17 @@ _HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 _SKIPPED = frozenset("head title script style noscript template nav footer aside form button select "
                      "textarea iframe object svg canvas audio video menu dialog".split())
 _FRAME = frozenset(("html", "body", "main", "article"))
-# Whole class names, ids and roles of page parts that are not content.  Others that end alike
-# tell how a page is laid out, such as no-sidebar.
-_SKIPPED_NAMES = re.compile(
-    r"(?<!\S)(?:(?:site|page|main|top|bottom|left|right|primary|secondary|global|mobile|sticky|header|footer|"
-    r"post|entry|article|blog|cookies?|email|user|social|google|banner|text|display|sidebar|widget|nav|menu)[_-]+)*"
-    r"(?:ads?|advert|adverts|advertisement|banner|sponsored|promo|cookies?|consent|notice|"
-    r"newsletter|subscribe|comments?|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|"
-    r"masthead|share|sharing|social|related|popup|modal|contentinfo|complementary|search)(?!\S)", re.I)
+# Words in class names, ids and roles of page parts that are not content.
+_SKIPPED_WORDS = frozenset(
+    "ad ads adv advert adverts advertisement advertisements advertising adsense banner sponsor sponsored "
+    "sponsors promo promos promotion cookie cookies consent gdpr notice notices alert alerts notification "
+    "notifications announcement newsletter newsletters subscribe subscription signup comment comments commentlist "
+    "respond reply replies disqus sidebar sidebars menu menus nav navbar navigation breadcrumb breadcrumbs footer "
+    "masthead share sharing social related recommended recommendations popup modal contentinfo complementary "
+    "search widget widgets pagination pager toolbar".split())
+_LAYOUT_WORDS = frozenset("no not has have with without hide".split())  # "no-sidebar" tells how a page is laid out
+_SITE_HEADERS = frozenset(("site-header", "global-header", "top-header"))
+_NAME_WORDS = re.compile(r"[a-z0-9]+|[A-Z](?:[a-z0-9]+|[A-Z0-9]*(?![a-z]))")
 _COMMENT = re.compile("comment|reply", re.I)
 # Parts of a text, which don't hold all of it.
 _PIECES = _HEADINGS | frozenset("p ul ol li dl dt dd table caption thead tbody tfoot tr td th blockquote pre "
@@ -52,36 +55,67 @@ _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",
 _PUNCTUATION = re.compile(r"[.,;:!?。、，！？]")
 
 
+def _names_other_part(names: str) -> bool:
+    """Whether class names, ids or roles say that an element is not content."""
+    for name in names.split():
+        if name.lower().replace("_", "-") in _SITE_HEADERS:
+            return True
+        words = [w.lower() for w in _NAME_WORDS.findall(name)]
+        if _LAYOUT_WORDS.isdisjoint(words) and not _SKIPPED_WORDS.isdisjoint(words):
+            return True
+    return False
+
+
+class _Open(NamedTuple):
+    """An open element; what holds for its parent's text mostly holds for its own."""
+
+    tag: str
+    block: int  # number of the innermost block element
+    skipped: bool
+    linked: bool
+    in_article: bool
+    in_code: bool
+
+
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks of text with their paths of block elements."""
+    """Cuts a page into blocks of text.
+
+    Block elements are numbered in page order, each with its parent's number, so that sums over
+    whole elements take one step per element however deeply they are nested.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, bool, int]] = []  # tag, whether its text is skipped, number
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []  # path, text, length of links
-        self.inside: list[tuple[int, ...]] = []  # per block, the numbers of its path's elements
-        self.count = 0
+        self.stack = [_Open("", 0, False, False, False, False)]
+        self.open: Counter[str] = Counter()  # how many elements of a tag are open
+        self.parent, self.tags, self.path = [0], [""], [0]  # per element
+        self.paths: dict[tuple[int, str], int] = {}  # number of each path, by its parent's and its last tag
+        self.blocks: list[tuple[int, str, int]] = []  # element, text, length of links
         self.named: set[int] = set()  # elements with names of parts that are not content
-        self.holders: set[int] = set()  # those of them that hold a heading or an article
+        self.headed: set[int] = set()  # elements with a main heading or an article right below
         self.text: list[str] = []
         self.linked = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            path = tuple(tag for tag, *_ in self.stack if tag not in _INLINE)
-            self.blocks.append((path, text, self.linked))
-            self.inside.append(tuple(number for tag, _, number in self.stack if tag not in _INLINE))
+            self.blocks.append((self.stack[-1].block, text, self.linked))
         self.text, self.linked = [], 0
 
+    def close_from(self, i: int) -> None:
+        self.open.subtract(element.tag for element in self.stack[i:])
+        del self.stack[i:]
+
     def pop_to(self, tags: tuple[str, ...], walls: tuple[str, ...]) -> None:
         """Close the innermost open element among ``tags``, if no wall lies before it."""
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] in tags:
+        if not any(self.open[tag] for tag in tags):
+            return
+        for i in range(len(self.stack) - 1, 0, -1):
+            if self.stack[i].tag in tags:
                 self.flush()
-                del self.stack[i:]
+                self.close_from(i)
                 return
-            if self.stack[i][0] in walls:
+            if self.stack[i].tag in walls:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -95,10 +129,15 @@ class _Blocks(HTMLParser):
             self.flush()
         if tag in _VOID:
             return
-        skipped = bool(self.stack) and self.stack[-1][1]
-        if not skipped:
-            skipped = tag in _SKIPPED or tag == "header" and all(t != "article" for t, *_ in self.stack)
-        self.count += 1
+        _, block, skipped, linked, in_article, in_code = self.stack[-1]
+        above = block
+        if tag not in _INLINE:
+            path = self.paths.setdefault((self.path[block], tag), len(self.paths) + 1)
+            block = len(self.parent)
+            self.parent.append(above)
+            self.tags.append(tag)
+            self.path.append(path)
+        skipped = skipped or tag in _SKIPPED or tag == "header" and not in_article
         names = ""
         if not skipped and attrs:
             own = dict(attrs)
@@ -106,55 +145,76 @@ class _Blocks(HTMLParser):
             if tag not in _FRAME:
                 skipped = ("hidden" in own or own.get("aria-hidden") == "true"
                            or "display:none" in (own.get("style") or "").replace(" ", "").lower())
-                if _SKIPPED_NAMES.search(names):
+                if not in_code and _names_other_part(names):  # highlighted code names its comments
                     # Larger elements may turn out to hold the article.
                     skipped = skipped or tag in _INLINE
-                    self.named.add(self.count)
-        if self.named and not skipped and (tag in ("h1", "main") or tag == "article" and not _COMMENT.search(names)):
-            self.holders.update(number for *_, number in self.stack if number in self.named)
-        self.stack.append((tag, skipped, self.count))
+                    self.named.add(block)
+        if not skipped and (tag in ("h1", "main") or tag == "article" and not _COMMENT.search(names)):
+            self.headed.add(above)
+        self.open[tag] += 1
+        self.stack.append(_Open(tag, block, skipped, linked or tag == "a", in_article or tag == "article",
+                                in_code or tag in ("pre", "code")))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] == tag:
-                if tag not in _INLINE:
-                    self.flush()
-                del self.stack[i:]
-                return
+        if not self.open[tag]:
+            return
+        i = len(self.stack) - 1
+        while self.stack[i].tag != tag:
+            i -= 1
+        if tag not in _INLINE:
+            self.flush()
+        self.close_from(i)
 
     def handle_data(self, data: str) -> None:
-        if self.stack and self.stack[-1][1]:
+        if self.stack[-1].skipped:
             return
         self.text.append(data)
-        if any(tag == "a" for tag, *_ in self.stack):
+        if self.stack[-1].linked:
             self.linked += len(data.strip())
 
+    def sums(self, of: dict[int, int]) -> list[int]:
+        """Per element, the sum over itself and all below it."""
+        total = [of.get(i, 0) for i in range(len(self.parent))]
+        for i in range(len(total) - 1, 0, -1):
+            total[self.parent[i]] += total[i]
+        return total
 
-    def content(self) -> list[tuple[tuple[str, ...], str, int, tuple[int, ...]]]:
-        """The blocks, with their elements, outside parts that are named as something else.
+    def below(self, tops: set[int]) -> list[bool]:
+        """Per element, whether it is one of ``tops`` or lies below one."""
+        inside = [0 in tops]
+        for i in range(1, len(self.parent)):
+            inside.append(inside[self.parent[i]] or i in tops)
+        return inside
+
+    def content(self) -> list[tuple[int, str, int]]:
+        """The blocks outside parts that are named as something else.
 
         An element that holds a heading or an article and half of the page's text is no such part.
         """
+        if not self.named:
+            return self.blocks
         held: dict[int, int] = defaultdict(int)
-        for (_, text, linked), inside in zip(self.blocks, self.inside):
-            for number in (0, *self.holders.intersection(inside)):
-                held[number] += max(0, len(text) - linked)
-        skipped = self.named - {number for number in self.holders if 2 * held[number] >= held[0]}
-        return [(*block, inside) for block, inside in zip(self.blocks, self.inside) if skipped.isdisjoint(inside)]
-
+        for block, text, linked in self.blocks:
+            held[block] += max(0, len(text) - linked)
+        held, headed = self.sums(held), self.sums(dict.fromkeys(self.headed, 1))
+        skipped = self.below({i for i in self.named if not headed[i] or 2 * held[i] < held[0]})
+        return [block for block in self.blocks if not skipped[block[0]]]
 
-def _container(blocks: list[tuple[tuple[str, ...], tuple[int, ...]]]) -> tuple[int, ...]:
-    """The innermost element that holds all ``blocks`` and may hold a whole text, as its path."""
-    path, inside = blocks[0]
-    depth = min(len(os.path.commonprefix([inside, other])) for _, other in blocks)
-    while depth and path[depth - 1] in _PIECES:
-        depth -= 1
-    if "article" in path[:depth]:
-        depth = path.index("article") + 1
-    return inside[:depth]
+    def container(self, blocks: list[int]) -> int:
+        """The innermost element that holds all ``blocks`` and may hold a whole text."""
+        held = self.sums(Counter(blocks))
+        inner = max(i for i, count in enumerate(held) if count == len(blocks))
+        while self.tags[inner] in _PIECES:
+            inner = self.parent[inner]
+        above = inner
+        while above:
+            if self.tags[above] == "article":
+                inner = above
+            above = self.parent[above]
+        return inner
 
 
 def main_text(html: str | None) -> str:
@@ -171,9 +231,10 @@ def main_text(html: str | None) -> str:
     blocks = parser.content()
     if not blocks:
         return ""
-    sums: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0, 0, 0])
-    for path, text, linked, _ in blocks:
-        total = sums[path]
+    path_of = parser.path
+    sums: dict[int, list[float]] = defaultdict(lambda: [0, 0, 0])
+    for block, text, linked in blocks:
+        total = sums[path_of[block]]
         total[0] += max(0, len(text) - linked)
         total[1] += len(_PUNCTUATION.findall(text)) * (linked < len(text))
         total[2] += 1
@@ -181,23 +242,23 @@ def main_text(html: str | None) -> str:
     densest = max(s[1] / s[2] for s in sums.values()) or 1
     fused = {p: (s[0] / s[2] / longest + s[1] / s[2] / densest) / 2 for p, s in sums.items()}
 
-    row = [fused[path] for path, *_ in blocks]
-    smooth: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for i, (path, *_) in enumerate(blocks):
+    row = [fused[path_of[block]] for block, *_ in blocks]
+    smooth: dict[int, list[float]] = defaultdict(list)
+    for i, (block, *_) in enumerate(blocks):
         around = row[max(0, i - 1):i] + row[i + 1:i + 2]
-        smooth[path].append(row[i] * 0.75 + 0.25 * sum(around) / len(around) if around else row[i])
+        smooth[path_of[block]].append(row[i] * 0.75 + 0.25 * sum(around) / len(around) if around else row[i])
     score = {path: sum(v) / len(v) for path, v in smooth.items()}
     least = THRESHOLD * max(score.values())
     chosen = {path for path, value in score.items() if value >= least and fused[path] > 0}
     if not chosen:
         return ""
     best = CONTAINED * max(score[path] for path in chosen)
-    container = _container([(path, inside) for path, _, _, inside in blocks
-                            if path in chosen and score[path] >= best])
-    parents = {path[:-1] for path in chosen}
-    return "\n".join(text for path, text, _, inside in blocks
-                     if inside[:len(container)] == container or path in chosen or (
-                         path and path[-1] in _HEADINGS and path[:-1] in parents))
+    inside = parser.below({parser.container([
+        block for block, *_ in blocks if path_of[block] in chosen and score[path_of[block]] >= best])})
+    parents = {above for (above, _), path in parser.paths.items() if path in chosen}
+    return "\n".join(text for block, text, _ in blocks
+                     if inside[block] or path_of[block] in chosen or (
+                         parser.tags[block] in _HEADINGS and path_of[parser.parent[block]] in parents))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
