@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import time
 
@@ -10,7 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from velodock.llm.bpe import Codec, Lexicon, Vocabulary, compile_lexicon, encode_documents, token_lengths
+from velodock.llm.bpe import (Codec, Encoder, Lexicon, Vocabulary, compile_lexicon, encode_documents, token_ids,
+                              token_lengths)
 from velodock.llm.html_text import extract_main_text, main_text
 from velodock.llm.length_histogram import length_histogram, length_quantiles, totals_at
 from velodock.llm.line_templates import drop_recurring_lines
@@ -37,6 +39,26 @@ def test_encoding_equals_the_tokenizers_library(spark):
     assert all(r.read == (r.text or "") for r in again.collect())
 
 
+def test_long_words_are_merged_as_the_library_does():
+    tokenizers = pytest.importorskip("tokenizers")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, encoder = tokenizers.Tokenizer.from_file(path), Encoder(Vocabulary.load(path))
+    rng = random.Random(3)
+    words = ["".join(rng.choices(letters, k=n)) for letters in ("a", "ab", "etaoinshr", "的中文字一是")
+             for n in (199, 201, 3000)]
+    for word in [*words, "".join(rng.choices("etaoinshrdlu", k=1_000_000))]:
+        ids = library.encode(word, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(word), "<u4").tolist() == ids
+    assert not any(len(key) > 64 for memo in (encoder.words, encoder.chunks, encoder.spaced) for key in memo)
+
+
+def test_ids_without_decoding(spark):
+    docs = spark.createDataFrame([*enumerate(TEXTS), (None, "x")], DOCS)
+    want = encode_documents(docs).select("doc_id", "n_tokens", "ids")
+    assert sorted(map(str, token_ids(docs).collect())) == sorted(map(str, want.collect()))
+    assert token_ids(docs.limit(0)).count() == 0
+
+
 def test_lexicon_shares_endings_and_keeps_ids():
     vocabulary = Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     words = {w.encode(): vocabulary.merge(w.encode()) for w in ("walking", "talking", "walk", "walked", "talked")}

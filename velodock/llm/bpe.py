@@ -22,6 +22,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,9 @@ from velodock.session import new_work_dir, shared_root
 
 LEXICON_WORDS = 200_000
 _MEMO_ENTRIES = 300_000  # per generation; bounds what a Python worker remembers
+_MEMO_LENGTH = 64  # characters; longer strings are neither remembered nor put in the lexicon
+_COUNTED_CHARACTERS = 16_000_000  # of texts whose strings are counted at a time
+_LONG_WORD = 200  # bytes from which finding the best pair anew after each merge takes too long
 _SPACE = r"\t-\r \x85\xa0  -     　"
 # How byte-level BPE cuts a text into words before merging.
 _WORDS = regex.compile(
@@ -78,6 +82,8 @@ class Vocabulary:
     def merge(self, word: bytes) -> list[int]:
         """Encode a word by joining its best-ranked pair until none is left."""
         ids = [self.byte_ids[b] for b in word]
+        if len(ids) > _LONG_WORD:
+            return self._merge_long(ids)
         rank, joined, none = self.merges.get, self.joined, len(self.joined)
         ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
         while ranks and (best := min(ranks)) < none:
@@ -90,6 +96,30 @@ class Vocabulary:
                 ranks[i] = rank((new, ids[i + 1]), none)
         return ids
 
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same for any length: pairs wait in a heap, and ids are linked to their neighbours.
+
+        Merged ids become -1; a pair in the heap that has changed meanwhile is passed over.
+        """
+        n, rank = len(ids), self.merges.get
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+        waiting = [r * n + i for i, pair in enumerate(zip(ids, ids[1:])) if (r := rank(pair)) is not None]
+        heapify(waiting)
+        while waiting:
+            best, i = divmod(heappop(waiting), n)
+            j = after[i]
+            if j == n or rank((ids[i], ids[j])) != best:
+                continue
+            ids[i], ids[j] = self.joined[best], -1
+            after[i] = j = after[j]
+            if j < n:
+                before[j] = i
+                if (r := rank((ids[i], ids[j]))) is not None:
+                    heappush(waiting, r * n + i)
+            if (h := before[i]) >= 0 and (r := rank((ids[h], ids[i]))) is not None:
+                heappush(waiting, r * n + h)
+        return [i for i in ids if i >= 0]
+
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -187,6 +217,8 @@ class _Memo(dict):
         self.compute, self.older = compute, {}
 
     def __missing__(self, key):
+        if len(key) > _MEMO_LENGTH:
+            return self.compute(key)
         value = self.older.get(key)
         if value is None:
             value = self.compute(key)
@@ -244,18 +276,26 @@ def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
+        read = 0
+
+        def tables() -> Iterator[pd.DataFrame]:
+            short = {word: n for word, n in counts.items() if 0 < len(word) <= _MEMO_LENGTH}
+            counts.clear()
+            if short:
+                yield pd.DataFrame({"word": list(short), "n": list(short.values())})
+
         for batch in batches:
             for text in batch["text"]:
                 counts.update(text.split(" "))
-                if len(counts) > _MEMO_ENTRIES:
-                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                    counts.clear()
-        if counts:
-            yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+                read += len(text)
+                if len(counts) > _MEMO_ENTRIES or read > _COUNTED_CHARACTERS:
+                    yield from tables()
+                    read = 0
+        yield from tables()
 
     counted = docs.select("text").where("text is not null").mapInPandas(count, "word string, n bigint")
     shared_root(docs.sparkSession)
-    words = (counted.where(F.length("word").between(1, 64)).groupBy("word").agg(F.sum("n").alias("n"))
+    words = (counted.groupBy("word").agg(F.sum("n").alias("n"))
              .where("n > 1").select("word", F.floor(F.log2("n") * 8).alias("level")).checkpoint())
     least = taken = 0
     for level, size in sorted(words.groupBy("level").count().collect(), reverse=True):
@@ -346,6 +386,13 @@ def encode_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Data
                           "c.ids", "c.decoded")
 
 
+def token_ids(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids`` of every document, as ``encode_documents`` has them."""
+    codec = Codec(docs.sparkSession, tokenizer_path, docs)
+    encoded = docs.select("doc_id", codec.encode(F.coalesce("text", F.lit(""))).alias("ids"))
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")
+
+
 def token_lengths(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id`` and ``n_tokens``, the encoded length, of every document."""
     codec = Codec(docs.sparkSession, tokenizer_path, docs)
