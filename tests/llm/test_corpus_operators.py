@@ -11,7 +11,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_lines, keep_one_copy
+from corpus_pipeline import drop_lines, keep_one_copy, run
 from velodock.llm.components import connected_components
 from velodock.llm.decontamination import LENGTHS, benchmark_matches, drop_contaminated, walks_needed
 from velodock.llm.embedding_dedup import embedding_groups
@@ -87,6 +87,36 @@ def test_copies_that_lost_their_passages_are_still_copies(spark):
         (r.doc_id, r.text) for r in docs.where("doc_id <> 2").collect()}
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    one, two, three = prose(90), prose(90), prose(90)
+    rows = [(None, one), (None, one), (7, two), (7, two), (7, three), (None, two), (8, two), (9, None), (None, "")]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("fp", F.array(F.lit("clash")))
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept.collect()) == sorted(
+        [("None", one), ("7", two), ("7", three), ("9", "None")])
+    assert drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_pipeline_keeps_every_clean_document(spark, tmp_path):
+    texts = [prose(60) for _ in range(40)]
+    item = prose(20)
+    rows = [*enumerate(texts), (None, prose(60)), (None, prose(60)), (3, prose(60)), (50, texts[4]),
+            (51, f"{prose(30)} {item} {prose(30)}"), (52, None), (53, "")]
+    docs = spark.createDataFrame(rows, DOCS).withColumn("lang", F.lit("xx"))
+    tables = {"documents": docs, "labels": spark.createDataFrame([], "doc_id bigint, quality int"),
+              "benchmark": spark.createDataFrame([(1, item), (2, WORDS[0])], "item_id bigint, text string")}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    got = run(spark, str(tmp_path)).collect()
+    assert sorted(str(r.doc_id) for r in got) == sorted(map(str, [*range(40), None, None, 3, 52]))
+    assert all((r.n_tokens > 60) == (r.doc_id != 52) and len(r.ids) == 4 * r.n_tokens for r in got)
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    for name in ("labels", "benchmark"):
+        tables[name].write.parquet(f"{tmp_path}/none/{name}.parquet")
+    assert run(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_embeddings_against_all_pairs(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 64))

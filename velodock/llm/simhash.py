@@ -59,8 +59,8 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(counts * 2 > len(starts), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed bigint, of every document."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, *others: str) -> DataFrame:
+    """``doc_id``, ``fp``, the fingerprint as a signed bigint, and ``others`` of every document."""
     small_batches(docs.sparkSession)
 
     @F.pandas_udf("bigint")
@@ -69,7 +69,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             found = np.array([fingerprint(t, shingle_words) for t in batch], np.uint64)
             yield pd.Series(found.view(np.int64))
 
-    return docs.select("doc_id", simhash("text").alias("fp"))
+    return docs.select("doc_id", simhash("text").alias("fp"), *others)
 
 
 def _syndrome(word: Column) -> Column:
@@ -108,30 +108,54 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
         .select("a", "b")
 
 
+def _rooted(prints: DataFrame) -> DataFrame:
+    """``fp`` and ``root``, equal for linked fingerprints, of every distinct ``fp``."""
+    distinct = prints.select("fp").distinct().checkpoint()
+    roots = connected_components(linked_fingerprints(distinct))
+    return distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left") \
+        .withColumn("root", F.coalesce("root", "fp"))
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
     Returns one row per row of ``docs``: ``doc_id``, ``fp`` and ``component_id``, the
     smallest ``doc_id`` of the group.  Null and empty texts have fingerprint 0 and are
-    linked like any other; a repeated document joins its own copy.  Other columns are
-    ignored, and no documents give no rows.
+    linked like any other; a repeated document joins its own copy.  A null ``doc_id`` counts
+    for a group only if it has no other.  Other columns are ignored, and no documents give no
+    rows.
     """
     shared_root(docs.sparkSession)
     prints = fingerprints(docs, shingle_words).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = connected_components(linked_fingerprints(distinct.select("fp")))
-    rooted = (distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left")
-              .withColumn("root", F.coalesce("root", "fp")))
+    rooted = (prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
+              .join(_rooted(prints), "fp").checkpoint())
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(smallest, "root").select("fp", "component_id").checkpoint()
     return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, text: Column | None = None) -> DataFrame:
-    """``docs`` without the documents that have a linked one with a smaller ``doc_id``.
+    """``docs`` with one document of each group: the one with the smallest ``doc_id``.
 
-    Documents are compared by ``text``, or by the column of that name if it is not given.
+    Documents are compared by ``text``, or by the column of that name if it is not given.  Every
+    row counts as a document, so a null ``doc_id`` stays if nothing is linked to it (it comes last
+    in its group), and of rows that are repeated one stays.
     """
-    compared = docs.select("doc_id", (F.col("text") if text is None else text).alias("text"))
-    kept = simhash_groups(compared, shingle_words).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept.distinct(), "doc_id", "left_semi").select(*docs.columns)
+    text = F.col("text") if text is None else text
+    digest = F.xxhash64(text, F.length(text))
+    shared_root(docs.sparkSession)
+    prints = fingerprints(docs.select("doc_id", text.alias("text"), digest.alias("digest")),
+                          shingle_words, "digest").checkpoint()
+    # Rows equal in id and text are one candidate, so that a group's first row has a name.
+    rows = prints.groupBy("doc_id", "digest").agg(F.first("fp").alias("fp"), F.count("*").alias("n"))
+    first = (rows.join(_rooted(prints), "fp").groupBy("root")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest", "n")).alias("row"))
+             .select(F.col("row.doc_id").alias("_id"), F.col("row.digest").alias("_digest"), F.col("row.n").alias("_n"))
+             .checkpoint())
+    named = docs.withColumn("_text_digest", digest)
+    chosen = lambda rows: named.join(
+        rows, named["doc_id"].eqNullSafe(rows["_id"]) & (named["_text_digest"] == rows["_digest"]), "left_semi")
+    kept, repeated = chosen(first.where("_n = 1")), first.where("_n > 1")
+    if not repeated.isEmpty():
+        kept = kept.union(chosen(repeated).dropDuplicates(["doc_id", "_text_digest"]))
+    return kept.select(*docs.columns)
