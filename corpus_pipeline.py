@@ -4,6 +4,10 @@ Documents pass through the stages in order: poor ones are rejected, recurring li
 out, near copies reduced to one, those with benchmark passages removed, and the rest encoded.
 Each stage is a function of ``(spark, docs, source_dir)``; its result is written as Parquet and
 read again as the next one's documents, so a lost executor never costs an earlier stage.
+
+Every row is a document of its own, also if its ``doc_id`` is null or repeated.  Null and empty
+texts are scored like others, and one of them stays at most, since they are equal.  Without labels
+nothing is rejected, without benchmark items nothing is removed, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velodock.llm.bpe import encode_documents
+from velodock.llm.bpe import token_ids
 from velodock.llm.decontamination import drop_contaminated
 from velodock.llm.line_templates import drop_recurring_lines
 from velodock.llm.quality import fit_quality_model
@@ -50,7 +54,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Encode what is left: ``doc_id``, ``n_tokens`` and ``ids``."""
-    return encode_documents(docs).select("doc_id", "n_tokens", "ids")
+    return token_ids(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
