@@ -13,6 +13,11 @@ to share its exact text, down to two for a passage of fifty words.  Templates wi
 always need the full number, since what stands in those parts may be a document's own.  Lines
 with more variable fields than constant words, such as rows of figures, have no template.
 
+The larger a corpus, the more documents happen to share an ordinary short line, such as a line
+of code or a short answer.  So short lines must also occur in a share of all documents, the
+shorter the larger, and lines of one or two words are never dropped, nor those without a letter
+or digit.
+
 Everything runs on Spark's own functions.  A line is a few 64-bit template keys from the
 first step on; text is shuffled once, to the documents that lose lines.
 """
@@ -27,7 +32,11 @@ from velodock.session import shared_root
 MIN_DOCUMENTS = 10  # for the shortest lines and for templates with open parts
 LONG_WORDS = 50  # a line of so many words recurs once two documents have it
 _BYTES_PER_WORD = 10  # at most; so text written without spaces has a length too
-_LENGTH_BITS = 6  # of a key, its last ones: the words of an exact line, 0 for open templates
+_LENGTH_BITS = 6  # of a key, its last ones: the words of an exact line, or for open templates:
+_OPEN = 51  # plus the words, up to SHORT_WORDS
+MIN_WORDS = 3  # shorter lines are never dropped
+SHORT_WORDS = 10  # shorter lines must occur in a share of the documents
+SHORT_SHARE = 0.0005  # of all documents, for each word that a short line lacks to SHORT_WORDS
 LEADING_TOKENS = 3
 PARTS = 3  # of the tokens after the leading ones; one of them may vary
 MIN_GENERALISED = 8  # tokens; shorter lines may only vary in fields with digits
@@ -38,7 +47,7 @@ MIN_CONSTANTS = 2  # words of a template with fields
 
 
 def template_keys(line: Column, text: Column) -> Column:
-    """The keys of the templates that a line could belong to; none for a blank line.
+    """The keys of the templates that a line could belong to; none for one that always stays.
 
     ``line`` is ``text`` with its variable fields masked.  Tokens are cut at single spaces, by
     string functions alone, since splitting each line into an array costs several times as much.
@@ -46,18 +55,20 @@ def template_keys(line: Column, text: Column) -> Column:
     n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     cut = [LEADING_TOKENS + F.floor(i * (n - LEADING_TOKENS) / PARTS).cast("int") for i in range(PARTS + 1)]
     first = lambda k: F.call_function("substring_index", line, F.lit(" "), k)
-    key = lambda *parts: F.shiftleft(F.xxhash64(n, *parts), _LENGTH_BITS)
+    hashed = lambda *parts: F.shiftleft(F.xxhash64(n, *parts), _LENGTH_BITS)
+    key = lambda *parts: hashed(*parts).bitwiseOR((_OPEN + F.least(n, F.lit(SHORT_WORDS))).cast("bigint"))
     varied = [key(F.lit(i), first(cut[i]), F.when(n > cut[i + 1], first(cut[i + 1] - n)))
               for i in range(PARTS)]
     words = F.least(F.lit(LONG_WORDS), F.greatest(n, F.floor(F.octet_length(text) / _BYTES_PER_WORD)))
-    exact = key(text).bitwiseOR(words.cast("bigint"))
+    exact = hashed(text).bitwiseOR(words.cast("bigint"))
     fields = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(_MASK), F.lit("")))) / len(_MASK)
     # Constant words beyond those that the template must have.
     spare = F.regexp_count(line, F.lit(_CONSTANT)) - F.greatest(fields, F.lit(MIN_CONSTANTS))
     with_fields = F.transform(F.array(spare), lambda left: F.when(left < 0, F.array(exact)).when(
         (n < MIN_GENERALISED) | (left < F.ceil((n - LEADING_TOKENS) / PARTS)), F.array(exact, key(line)))
         .otherwise(F.array(exact, key(line), *varied)))[0]
-    return (F.when(F.trim(line) == "", F.array().cast("array<bigint>")).when(line != text, with_fields)
+    stays = (words < MIN_WORDS) | ~text.rlike(r"[\p{L}\p{N}]")
+    return (F.when(stays, F.array().cast("array<bigint>")).when(line != text, with_fields)
             .when(n < MIN_GENERALISED, F.array(exact)).otherwise(F.array(exact, *varied)))
 
 
@@ -66,7 +77,8 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
 
     A line is dropped if one of its templates occurs in ``min_documents`` documents or more,
     or its exact text in as many as its length asks for, unless its document is the one with
-    the smallest ``doc_id`` among them.
+    the smallest ``doc_id`` among them.  A line of fewer than ``SHORT_WORDS`` words must also occur
+    in ``SHORT_SHARE`` of all documents for each word that it is shorter.
     """
     shared_root(docs.sparkSession)
     keyed = (docs.where("text is not null")
@@ -74,8 +86,11 @@ def recurring_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Data
                      F.zip_with(F.split(F.regexp_replace("text", _FIELD, _MASK), "\n"), F.split("text", "\n"),
                                 template_keys).alias("keys"))
              .checkpoint())
-    words = F.col("key").bitwiseAND(F.lit((1 << _LENGTH_BITS) - 1))
-    needed = min_documents - F.floor(words * (min_documents - 2) / LONG_WORDS)
+    code = F.col("key").bitwiseAND(F.lit((1 << _LENGTH_BITS) - 1))
+    words = F.when(code < _OPEN, code).otherwise(code - _OPEN)
+    by_length = F.when(code < _OPEN, F.floor(code * (min_documents - 2) / LONG_WORDS)).otherwise(0)
+    share = keyed.count() * SHORT_SHARE * (SHORT_WORDS - words)
+    needed = F.greatest(min_documents - by_length, share)
     templates = (keyed.select("doc_id", F.explode(F.array_distinct(F.flatten("keys"))).alias("key"))
                  .groupBy("key").agg(F.count("*").alias("documents"), F.min("doc_id").alias("first"))
                  .where(F.col("documents") >= needed).select("key", "first").checkpoint())
