@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -176,6 +177,74 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert pseudonymise(many.withColumnRenamed("id", "doc_id"), "k").select("text").distinct().count() == 2000
 
 
+def test_pseudonyms_of_national_formats(spark):
+    # All values are invented or official examples.
+    values = ["651-555-8500", "651.555.8500", "06 12 34 56 78", "020 7946 0958", "12/25/2024", "25/12/2024",
+              "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"]
+    kept = ["DE88 3704 0044 0532 0130 00", "151-555-8500", "13/32/2024", "10 06 12 34 56 78 90", "12 34 56", "AB12 CODE"]
+    docs = spark.createDataFrame([(i, f"See {v}, please.") for i, v in enumerate(values + kept)], DOCS)
+    rows = sorted(pseudonymise(docs, "secret").collect())
+    new = [r.text[4:-9] for r in rows]
+    assert new[len(values):] == kept and not any(r.n_replaced for r in rows[len(values):])
+    for old, now in zip(values, new):
+        assert old != now and re.sub("[0-9]", "0", old) == re.sub("[0-9]", "0", now), old
+    assert new[0].replace("-", "") == new[1].replace(".", "")
+    month, day, year = new[4].split("/")
+    assert new[5] == f"{day}/{month}/{year}"
+    for account in new[6:8]:
+        account = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+
+
+def plain_templates(text: str) -> list[tuple[tuple, int, int]]:
+    """Templates of a line, with the words it has and the documents that it may lack."""
+    line = re.sub("[0-9][^ ]*", "<*>", text)
+    tokens = line.split(" ")
+    n = len(tokens)
+    words = min(50, max(n, len(text.encode()) // 10))
+    if words < 3 or not re.search(r"[^\W_]", text):
+        return []
+    exact, whole = (("exact", text), words, words), (("whole", line), min(n, 10), 0)
+    cuts = [3 + i * (n - 3) // 3 for i in range(4)]
+    varied = [((i, n, *tokens[:a], None, *tokens[b:]), min(n, 10), 0) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+    spare = sum(t != "<*>" and bool(re.search(r"[^\W\d_]", t)) for t in tokens) - max(2, line.count("<*>"))
+    if line == text:
+        return [exact] + varied * (n >= 8)
+    return [exact] + [whole] * (spare >= 0) + varied * (n >= 8 and spare >= -(-(n - 3) // 3))
+
+
+def test_recurring_lines_against_a_plain_version(spark):
+    rng = random.Random(8)
+    words = "all rights reserved by the city of paris on page 7 12 2024 and more }".split()
+    lines = [" ".join(rng.choices(words, k=rng.choice([1, 2, 3, 4, 6, 9, 14, 30]))) for _ in range(150)]
+    lines += [" ".join([*rng.choices(words[:4], k=5), *"city of paris and more".split(), rng.choice(words)]) for _ in range(50)]
+    texts = {i: [rng.choice(lines) for _ in range(rng.randrange(1, 12))] for i in range(400)}
+    owners = defaultdict(set)
+    for i, text in texts.items():
+        for line in text:
+            for template in plain_templates(line):
+                owners[template].add(i)
+
+    def gone(i: int, line: str) -> bool:
+        return any(i > min(owners[t]) and len(owners[t]) >= max(12 - t[2] * 10 // 50, 400 * 0.0005 * (10 - t[1]))
+                   for t in plain_templates(line))
+
+    want = {i: "\n".join(line for line in text if not gone(i, line)) for i, text in texts.items()}
+    docs = spark.createDataFrame([(i, "\n".join(text)) for i, text in texts.items()], DOCS)
+    assert {r.doc_id: r.text for r in drop_recurring_lines(docs, min_documents=12).collect()} == want
+    assert 0 < sum(len(t) for t in want.values()) < sum(len("\n".join(t)) for t in texts.values())
+
+
+def test_ordinary_short_lines_stay_in_a_large_corpus(spark):
+    notice = "All rights reserved worldwide."
+    docs = spark.range(6000).select(F.col("id").alias("doc_id"), F.concat_ws("\n", F.concat(F.lit("own "), F.hex("id")), F.when(
+        F.col("id") % 400 == 0, "}\nreturn x\nfor x in values:\nYes, I think so.").when(F.col("id") % 100 == 1, notice)).alias("text"))
+    changed = drop_recurring_lines(docs).alias("new").join(docs.alias("old"), "doc_id").where("new.text <> old.text")
+    rows = changed.select("doc_id", F.col("old.text").alias("old"), F.col("new.text").alias("new")).collect()
+    assert {r.doc_id for r in rows} == set(range(101, 6000, 100))
+    assert all(r.old == f"{r.new}\n{notice}" for r in rows)
+
+
 def test_recurring_lines_stay_in_their_first_document(spark):
     own = ["alpha", "beta", "gamma", "delta", "epsilon"]
     rows = [(i, f"Own words about {own[i]}.\n\nAll rights reserved {2000 + i}\nPosted in this section by {own[i]} for all of today") for i in range(5)]

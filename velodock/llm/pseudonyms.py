@@ -1,7 +1,7 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers, telephone numbers, social security numbers, IP addresses, dates and e-mail
-addresses are validated and replaced by others of the same format.  The replacement is a
+Card and account numbers, telephone numbers, social security numbers, IP addresses, dates and
+e-mail addresses are validated and replaced by others of the same format.  The replacement is a
 permutation under a secret key, built as a Feistel network on the value's two halves, so
 equal values get equal pseudonyms in every document and stay linked, different values never
 fall together, and nothing can be reversed without the key.
@@ -21,9 +21,16 @@ _EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+"
 _IP = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
 _DATE = r"(?<![\w-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])|(?<![\w./])[0-9]{2}[./][0-9]{2}[./][0-9]{4}(?![0-9])"
 _SSN = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
-_PHONE = r"\+[0-9][0-9 ().-]{6,18}[0-9](?![0-9])|(?<![\w(])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])"
+_ALONE = r"(?<![\w.-])(?<![0-9][ /])(?:%s)(?![\w-]|[ ./][0-9])"  # not within a longer row of figures
+_PHONE = "|".join((
+    r"\+[0-9][0-9 ().-]{6,18}[0-9](?![0-9])", r"(?<![\w(])\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])",
+    _ALONE % "|".join((
+        r"(?:1[ .-])?[2-9][0-9]{2}([ .-])[2-9][0-9]{2}\1[0-9]{4}",  # North America
+        r"0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})",  # pairs, as in France
+        r"0[1-9][0-9]{1,3}[ /-][0-9]{3,4}[ -]?[0-9]{3,4}"))))  # area code first, as in Britain or Germany
+_IBAN = r"(?<!\w)[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)"
 _CARD = r"(?<![\w.-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])"
-_ANY = "|".join((_EMAIL, _IP, _DATE, _SSN, _PHONE, _CARD))
+_ANY = "|".join((_EMAIL, _IBAN, _IP, _DATE, _SSN, _PHONE, _CARD))
 _DAYS_PER_SIDE = 270  # 270 x 270 days, about 200 years, are permuted among themselves
 
 
@@ -94,6 +101,24 @@ def _card(key: str, found: Column) -> Column:
     return _let(F.regexp_replace(found, "[^0-9]", ""), renumber)
 
 
+def _rest_by_97(text: Column) -> Column:
+    """The remainder of a text of digits and capitals, read as a number with A as 10 to Z as 35."""
+    chars = F.filter(F.split(text, ""), lambda c: c != "")
+    return F.aggregate(chars, F.lit(0).cast("bigint"), lambda s, c: F.when(
+        c.between("0", "9"), s * 10 + F.ascii(c) - 48).otherwise(s * 100 + F.ascii(c) - 55) % 97)
+
+
+def _iban(key: str, found: Column) -> Column:
+    """The account's digits are permuted and its check digits computed anew; letters stay."""
+    def renumber(whole: Column) -> Column:
+        country, account = F.substr(whole, F.lit(1), F.lit(2)), F.substr(whole, F.lit(5))
+        fresh = _let(permute_characters(key + "iban", account), lambda a: F.concat(
+            F.lpad((98 - _rest_by_97(F.concat(a, country, F.lit("00")))).cast("string"), 2, "0"), a))
+        valid = _rest_by_97(F.concat(account, F.substr(whole, F.lit(1), F.lit(4)))) == 1
+        return F.when(valid, _refill(found, F.regexp_replace(fresh, "[^0-9]", ""))).otherwise(found)
+    return _let(F.replace(found, F.lit(" "), F.lit("")), renumber)
+
+
 def _phone(key: str, found: Column) -> Column:
     """All digits but the country code's first are permuted, over any separators."""
     def renumber(digits: Column) -> Column:
@@ -114,11 +139,16 @@ def _ip(key: str, found: Column) -> Column:
 
 
 def _date(key: str, found: Column) -> Column:
-    """A date keeps its notation; equal dates match over all notations."""
+    """A date keeps its notation; equal dates match over all notations.
+
+    With slashes the day comes first, unless only the month can.
+    """
     iso = found.rlike("^[0-9]{4}-")
     mark = F.substr(found, F.lit(3), F.lit(1))
-    day = F.when(iso, F.try_to_date(found, "yyyy-MM-dd")).otherwise(
-        F.try_to_date(F.translate(found, "./", "--"), "dd-MM-yyyy"))
+    month_first = found.rlike("^[0-9]{2}/(1[3-9]|[23])")
+    dashed = F.translate(found, "./", "--")
+    day = (F.when(iso, F.try_to_date(found, "yyyy-MM-dd")).when(month_first, F.try_to_date(dashed, "MM-dd-yyyy"))
+           .otherwise(F.try_to_date(dashed, "dd-MM-yyyy")))
 
     def move(n: Column) -> Column:
         window = _DAYS_PER_SIDE * _DAYS_PER_SIDE
@@ -128,7 +158,8 @@ def _date(key: str, found: Column) -> Column:
         new = _let(mixed, lambda m: F.date_add(F.lit("1900-01-01").cast("date"), (
             base + m["l"] * _DAYS_PER_SIDE + m["r"]).cast("int")))
         return F.when(n.isNull(), found).when(iso, F.date_format(new, "yyyy-MM-dd")).otherwise(
-            F.replace(F.date_format(new, "dd-MM-yyyy"), F.lit("-"), mark))
+            F.replace(F.when(month_first, F.date_format(new, "MM-dd-yyyy")).otherwise(
+                F.date_format(new, "dd-MM-yyyy")), F.lit("-"), mark))
     return _let(F.date_diff(day, F.lit("1900-01-01").cast("date")), move)
 
 
@@ -140,7 +171,7 @@ def _email(key: str, found: Column) -> Column:
 def _pseudonym(key: str, found: Column) -> Column:
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     return (F.when(found.contains("@"), _email(key, found))
-            .when(whole(_IP), _ip(key, found)).when(whole(_DATE), _date(key, found))
+            .when(whole(_IBAN), _iban(key, found)).when(whole(_IP), _ip(key, found)).when(whole(_DATE), _date(key, found))
             .when(whole(_SSN), permute_characters(key + "ssn", found))
             .when(whole(_PHONE), _phone(key, found)).otherwise(_card(key, found)))
 
@@ -149,8 +180,9 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in every text of ``docs``.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text`` and ``n_replaced``.  Values
-    that fail their check stay as they are: card numbers by check digit, IP addresses by
-    octet, dates by the calendar.  Cards keep a valid check digit, telephone numbers their
+    that fail their check stay as they are: card and account numbers (IBAN) by check digits, IP
+    addresses by octet, dates by the calendar, and telephone numbers without a country code by
+    the grouping of common national formats.  Cards and accounts keep valid check digits, telephone numbers their
     first digit after ``+`` and all their separators, e-mail addresses their domain.  Null
     and empty texts come back unchanged with 0 replaced.  Other columns are ignored.
     """

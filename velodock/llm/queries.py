@@ -5,6 +5,8 @@ Each function takes ``(spark, source_dir)`` and reads ``<table>.parquet`` below
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ from velodock.llm.term_divergence import term_divergence
 
 GOOD_FROM = 0.3  # documents below this score are rejected
 HELD_OUT_SHARE = 5
-PSEUDONYM_KEY = "velodock"
+PSEUDONYM_KEY = "spark.velodock.pseudonymKey"  # the setting that holds the secret
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -63,8 +65,13 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pseudonymous_documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replace personal data in every document by pseudonyms of the same format."""
-    return pseudonymise(read_table(spark, source_dir, "documents"), PSEUDONYM_KEY)
+    """Replace personal data in every document by pseudonyms of the same format.
+
+    The secret key is the setting ``spark.velodock.pseudonymKey``.  Without it each call draws a
+    new one, so values stay linked within its result but not with those of other calls.
+    """
+    key = spark.conf.get(PSEUDONYM_KEY, None) or secrets.token_hex(32)
+    return pseudonymise(read_table(spark, source_dir, "documents"), key)
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
