@@ -53,6 +53,12 @@ def template_keys(line: Column, text: Column) -> Column:
     string functions alone, since splitting each line into an array costs several times as much.
     """
     n = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+    # Counted once; as a plain expression it would be computed anew wherever it is used.
+    return F.transform(F.array(n), lambda n: _keys(line, text, n))[0]
+
+
+def _keys(line: Column, text: Column, n: Column) -> Column:
+    """The same for a line of ``n`` tokens."""
     cut = [LEADING_TOKENS + F.floor(i * (n - LEADING_TOKENS) / PARTS).cast("int") for i in range(PARTS + 1)]
     first = lambda k: F.call_function("substring_index", line, F.lit(" "), k)
     hashed = lambda *parts: F.shiftleft(F.xxhash64(n, *parts), _LENGTH_BITS)
