@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from velodock.sources.landing import classify_polls, landed_bodies
+from velodock.plans.backfill import land
+from velodock.sources.landing import classify_polls, landed_bodies, read_landing
+from velodock.sources.polls import REGISTRY_SOURCE
+from velodock.warehouse import Warehouse
 
 
 def test_poll_kinds(spark, logs_builder):
@@ -46,3 +49,25 @@ def test_ties_on_fetch_time_go_to_greatest_poll_id(spark, logs_builder):
     lg.poll(1, "2025-03-01", "2025-03-01 05:00:00", [{"stationcode": "2"}], poll_id=9)
     landed = landed_bodies(lg.frames(spark).polls()).collect()
     assert [r.poll_id for r in landed] == [9]
+
+
+def test_backfill_reads_what_it_landed_from_few_files(spark, logs_builder, tmp_path):
+    days = [f"2025-03-{d:02}" for d in range(1, 5)]
+    lg = logs_builder
+    for n in range(1, 6):
+        lg.feed(n, f"f{n}", "commune_rows", str(n), None, "Paris")
+        for day in days:
+            lg.poll(n, day, f"{day} 05:00:00", [{"stationcode": "1"}])
+    for day in days:
+        lg.registry(day, f"{day} 04:00:00", [{"code": "75056", "nom": "Paris"}])
+    warehouse = Warehouse(spark, str(tmp_path))
+    landed = land(spark, lg.frames(spark), warehouse)
+    folder = read_landing(spark, warehouse.landing_path)
+    assert len(folder.inputFiles()) == 24 > len(landed.inputFiles())  # one per feed and day, and the registry's
+    rows = lambda df: sorted(map(str, df.select(*folder.columns).collect()))
+    assert rows(landed) == rows(folder)
+    # Parts of the folder are read without listing the rest.
+    part = read_landing(spark, warehouse.landing_path, days[:2], REGISTRY_SOURCE)
+    assert len(part.inputFiles()) == 2
+    assert sorted(str(r.created_date) for r in part.collect()) == days[:2]
+    assert read_landing(spark, warehouse.landing_path, ["2025-04-01"]).isEmpty()
