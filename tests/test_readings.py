@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from velodock.plans.readings import station_outages, station_turnover_daily
+from velodock.plans.nearby import commune_centres
+from velodock.plans.readings import (
+    reading_bodies,
+    reading_history,
+    reading_rows,
+    skipped_bodies,
+    station_outages,
+    station_turnover_daily,
+)
+from velodock.sources.landing import landed_bodies
 
 READINGS = "station_id string, read_at timestamp_ntz, bicycle_available int, bicycle_docks_available int"
 
@@ -19,3 +28,19 @@ def test_turnover_and_outages(spark):
     assert got == {("a", 29): (3, 0, 1), ("a", 30): (0, 2, 1), ("a", 31): (4, 0, 2)}
     spells = {(r.station_id, r.kind): (r.started_at, r.ended_at, r.readings) for r in station_outages(readings).collect()}
     assert spells == {("a", "no_bike"): (at(30, 22), None, 2), ("a", "no_dock"): (at(29, 23), at(30, 22), 2)}
+
+
+def test_bodies_are_parsed_once(spark, logs_builder):
+    lg = logs_builder.feed(1, "a", "commune_rows", "1", None, "Paris")
+    reading = {"stationcode": "7", "numdocksavailable": 3, "numbikesavailable": 4, "duedate": "2025-03-01T05:00:00+01:00"}
+    lg.poll(1, "2025-03-01", "2025-03-01 05:00:00", [reading, reading | {"stationcode": None}])
+    partial = lg.poll(1, "2025-03-01", "2025-03-01 06:00:00", [{"stationcode": "7", "numbikesavailable": 1}])
+    logs = lg.frames(spark)
+    rows = reading_rows(reading_bodies(logs))
+    history = reading_history(rows)
+    assert [tuple(r) for r in history.collect()] == [("1-7", dt.datetime(2025, 3, 1, 4), 4, 3)]
+    assert [tuple(r) for r in skipped_bodies(rows).collect()] == [(1, partial, ["duedate", "numdocksavailable"])]
+    centres = commune_centres(landed_bodies(logs.polls()))
+    for frame in (history, centres):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(ArrayType(StringType,true), body") == 1

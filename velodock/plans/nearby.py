@@ -11,6 +11,7 @@ from velodock.operators.nearest import nearest
 from velodock.operators.snapshots import latest_snapshot
 from velodock.plans.analytics import reading_outcomes
 from velodock.sources.polls import REGISTRY_SOURCE
+from velodock.sources.records import parsed_elements
 
 OPEN_STATUSES = ("OPEN", "OUI")
 _CENTRE_SCHEMA = "struct<code: string, centre: struct<coordinates: array<string>>>"
@@ -39,8 +40,7 @@ def commune_centres(landed: DataFrame) -> DataFrame:
     A code's first record in the body counts; without two numbers as coordinates it gives nulls.
     """
     records = (landed.where(F.col("source") == REGISTRY_SOURCE)
-               .select("created_date", F.posexplode(F.from_json("body", "array<string>")).alias("pos", "el"))
-               .select("created_date", "pos", F.from_json("el", _CENTRE_SCHEMA).alias("r"))
+               .select("created_date", F.posexplode_outer(parsed_elements("body", _CENTRE_SCHEMA)).alias("pos", "r"))
                .select("created_date", "pos", F.col("r.code").alias("id"),
                        as_double(F.get("r.centre.coordinates", F.lit(0))).alias("longitude"),
                        as_double(F.get("r.centre.coordinates", F.lit(1))).alias("latitude"))

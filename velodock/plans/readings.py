@@ -41,22 +41,38 @@ def reading_bodies(logs: FetchLogs) -> DataFrame:
     return good_bodies(logs.polls(), logs.feeds)
 
 
-def timed_records(bodies: DataFrame) -> DataFrame:
-    """Records with a code and a moment of reading, ``read_at``; bodies that lack a reading field are skipped."""
-    return (station_records(bodies.where(F.size("missing_reading") == 0), carry=("fetched_at",))
-            .withColumn("read_at", moment_utc(F.col("time_text")))
-            .where("code is not null and read_at is not null"))
+def reading_rows(bodies: DataFrame) -> DataFrame:
+    """Every record with its moment of reading, ``read_at``, from :func:`reading_bodies`.
+
+    A body that lacks a reading field is skipped: it gives one row, without a record, that lists the
+    fields in ``missing_reading``.  The choice is made on the parsed records, since a filter on the
+    bodies would parse them a second time.
+    """
+    usable = bodies.withColumn("recs", F.when(F.size("missing_reading") == 0, F.col("recs")))
+    return (station_records(usable, carry=("fetched_at",), keep_empty=True)
+            .select("feed_id", "poll_id", "fetched_at", "missing_reading", "pos", "station_id", "name", "status",
+                    "bikes", "docks", moment_utc(F.col("time_text")).alias("read_at")))
+
+
+def skipped_bodies(rows: DataFrame) -> DataFrame:
+    """The fetches among :func:`reading_rows` that lack a reading field, with those fields."""
+    return rows.where(F.size("missing_reading") > 0).select("feed_id", "poll_id", "missing_reading").distinct()
+
+
+def timed_records(rows: DataFrame) -> DataFrame:
+    """The records among :func:`reading_rows` that have a code and a moment of reading."""
+    return rows.where("station_id is not null and read_at is not null")
 
 
-def reading_history(bodies: DataFrame) -> DataFrame:
-    """One row per station and moment of reading, from :func:`reading_bodies`.
+def reading_history(rows: DataFrame) -> DataFrame:
+    """One row per station and moment of reading, from :func:`reading_rows`.
 
     Among records of one station and moment the latest fetch wins, then the greatest fetch id, then
     the first record in the body; the choice is a partial aggregate, so copies collapse before the
     shuffle.
     """
     newest = F.struct("fetched_at", "poll_id", -F.col("pos"))
-    return (timed_records(bodies).groupBy("station_id", "read_at")
+    return (timed_records(rows).groupBy("station_id", "read_at")
             .agg(F.max_by(F.struct("bikes", "docks"), newest).alias("r"))
             .select("station_id", "read_at", F.col("r.bikes").alias("bicycle_available"),
                     F.col("r.docks").alias("bicycle_docks_available")))
@@ -69,7 +85,7 @@ def station_board(bodies: DataFrame) -> DataFrame:
     fetches or on copies.  Over a stream, that row is all the state there is of a station.
     """
     newest = F.struct("read_at", "fetched_at", "poll_id", -F.col("pos"))
-    return (timed_records(bodies).groupBy("station_id")
+    return (timed_records(reading_rows(bodies)).groupBy("station_id")
             .agg(F.max_by(F.struct("name", "status", F.col("bikes").alias("bicycle_available"),
                                    F.col("docks").alias("bicycle_docks_available"), "read_at"), newest).alias("r"))
             .select("station_id", "r.*"))
