@@ -68,7 +68,9 @@ def nearest(points: DataFrame, targets: DataFrame, by: Sequence[str] = (), other
                            _cube(F.col("level") - 1).alias("parent"))
                   .agg(*bounds, F.min("id").alias("first_id"), F.max("id").alias("last_id")), "cubes")
 
-    found = _placed(points, by).withColumn("cube", F.lit(0).cast("bigint"))
+    # Points are few bytes but much work, so they are dealt out by number, not by size.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = _placed(points, by).repartition(tasks, "id", *by).withColumn("cube", F.lit(0).cast("bigint"))
     own = found.columns[:-1]
     point = Window.partitionBy("id", *by)
     for level in range(1, _LEVELS + 1):
