@@ -6,6 +6,7 @@ import datetime as dt
 import io
 from contextlib import redirect_stdout
 
+from velodock.plans.consolidate import city_code_lookup
 from velodock import jobs
 from velodock.plans.history import History
 from velodock.sources.polls import read_fetch_logs
@@ -57,3 +58,14 @@ def test_keys_unique_and_facts_have_dimensions(spark, sf_small):
         assert df.count() == df.select(*key).distinct().count()
     assert t["fact_station_statement"].where("created_date > date'2025-03-30'").count() == 0
     assert isinstance(jobs.last_run_date(spark, sf_small), dt.date)
+
+
+def test_only_names_of_feeds_are_followed_through_the_registry(spark):
+    day = lambda n: dt.date(2025, 3, n)
+    cities = spark.createDataFrame([("1", "Nantes", day(1)), ("2", "Nantes", day(2)), ("3", "Issy", day(1)), ("4", None, day(1))],
+                                   "id string, name string, created_date date")
+    bodies = spark.createDataFrame([(2, day(1), "Nantes", "2"), (2, day(3), "Nantes", "2"), (3, day(1), "nantes", "3")],
+                                   "feed_id long, created_date date, feed_city_name string, id_prefix string")
+    lookup = city_code_lookup(cities, bodies.selectExpr("*", "'city_fixed' AS layout"))
+    assert {(r.feed_id, r.run_date.day, r.city_code) for r in lookup.collect()} == {(2, 1, "1"), (2, 3, "2"), (3, 1, "3")}
+    assert "Join LeftSemi" in lookup._jdf.queryExecution().optimizedPlan().toString()
