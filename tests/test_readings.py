@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from velodock.plans.nearby import commune_centres
 from velodock.plans.readings import (
+    moment_utc,
     reading_bodies,
     reading_history,
     reading_rows,
@@ -44,3 +47,11 @@ def test_bodies_are_parsed_once(spark, logs_builder):
     for frame in (history, centres):
         plan = frame._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("from_json(ArrayType(StringType,true), body") == 1
+
+
+def test_moments_with_and_without_the_usual_format(spark):
+    texts = ["2025-03-01T05:00:00+01:00", "2025-03-01 05:00:00-03:30", "2025-03-01T05:00Z", "2025-03-01T05:00:00.5+0100",
+             "2025-02-30T05:00:00+01:00", "2025-03-01T05:00:00"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", moment_utc(F.col("t")).alias("m"))
+    at = lambda hour, minute=0, micro=0: dt.datetime(2025, 3, 1, hour, minute, 0, micro)
+    assert dict(map(tuple, rows.collect())) == {0: at(4), 1: at(8, 30), 2: at(5), 3: at(4, 0, 500000), 4: None, 5: None}

@@ -42,3 +42,21 @@ def test_missing_fields_are_listed_per_body(spark, logs_builder):
     rec = _records(spark, lg).select("missing_station", "missing_reading").first()
     assert rec.missing_station == ["bike_stands", "position.lat"]
     assert rec.missing_reading == []
+
+
+def test_a_regular_body_is_read_in_one_pass(spark, logs_builder):
+    lg = logs_builder.feed(2, "b", "city_fixed", "2", "Nantes", "Nantes")
+    record = {"number": 1, "name": "A", "address": "x", "position": {"lon": 1.5, "lat": 47.0}, "status": "OPEN",
+              "bike_stands": 10, "available_bike_stands": 1, "available_bikes": 2,
+              "last_update": "2025-03-01T05:00:00+01:00"}
+    lg.poll(2, "2025-03-01", "2025-03-01 05:00:00", [record, record | {"number": "2.0"}])
+    lg.poll(2, "2025-03-02", "2025-03-02 05:00:00", [record, record | {"number": 3.0}])
+    lg.poll(2, "2025-03-03", "2025-03-03 05:00:00", [record, record | {"number": 4}])
+    records = _records(spark, lg)
+    rows = {(r.created_date.day, r.pos): r for r in records.collect()}
+    # A number loses its zero fraction, text keeps it; both make their body take the closer look.
+    assert [rows[day, 1].code for day in (1, 2, 3)] == ["2.0", "3", "4"]
+    assert {(r.name, r.longitude, r.docks, r.n_fields) for r in rows.values()} == {("A", 1.5, 1, 9)}
+    assert not any(r.missing_station or r.missing_reading for r in rows.values())
+    plan = records.select("station_id", "bikes")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(StructType") == 1

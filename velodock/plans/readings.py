@@ -15,10 +15,14 @@ from velodock.sources.records import station_bodies, station_records
 
 LOCAL_ZONE = "Europe/Paris"
 _TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[Tt ]([0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:[.,][0-9]+)?)?)(Z|z|[+-][0-9]{2}(?::?[0-9]{2})?)$"
+_USUAL_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
 
 
 def moment_utc(text: Column) -> Column:
-    """The UTC wall-clock time of an ISO time with an offset; null for anything else."""
+    """The UTC wall-clock time of an ISO time with an offset; null for anything else.
+
+    Times to the second in the usual format are cut at fixed places, which takes less time.
+    """
     part = lambda n: F.regexp_extract(text, _TIME, n)
     local = F.concat_ws(" ", part(1), F.replace(part(2), F.lit(","), F.lit("."))).try_cast("timestamp_ntz")
     zone = part(3)
@@ -26,7 +30,10 @@ def moment_utc(text: Column) -> Column:
         F.concat(F.substring(zone, 1, 1), F.lit("1")).try_cast("int")
         * (F.substring(zone, 2, 2).try_cast("int") * 60
            + F.coalesce(F.right(F.substring(zone, 4, 3), F.lit(2)).try_cast("int"), F.lit(0))))
-    return F.when(text.rlike(_TIME), local - F.make_dt_interval(mins=minutes))
+    cut = lambda start, length: F.substring(text, start, length)
+    offset = F.concat(cut(20, 1), F.lit("1")).cast("int") * (cut(21, 2).cast("int") * 60 + cut(24, 2).cast("int"))
+    return (F.when(text.rlike(_USUAL_TIME), cut(1, 19).try_cast("timestamp_ntz") - F.make_dt_interval(mins=offset))
+            .when(text.rlike(_TIME), local - F.make_dt_interval(mins=minutes)))
 
 
 def good_bodies(polls: DataFrame, feeds: DataFrame) -> DataFrame:
