@@ -14,6 +14,7 @@ from velodock.llm import repeated_bytes
 from velodock.llm.filter_audit import audit_orders, failure_cells
 from velodock.llm.repeated_bytes import remove_repeats
 from velodock.llm.term_divergence import term_divergence
+from velodock.session import setting
 
 RANDOM = Random(8)
 WORDS = ["".join(RANDOM.choices("abcdefghijé", k=RANDOM.randint(2, 8))) for _ in range(300)]
@@ -97,6 +98,21 @@ def test_filter_orders_equal_a_plain_version(spark):
     assert audit_orders(cells.limit(0)).count() == 0
 
 
+def test_filter_orders_take_few_tasks_however_many_partitions(spark):
+    cells = spark.range(32).selectExpr("'fr' AS part", "CAST(id AS int) AS mask", "0 AS good", "0 AS toxic", "id + 1 AS documents")
+    context = spark.sparkContext
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"), \
+            setting(spark, "spark.sql.shuffle.partitions", "40"):
+        context.setJobGroup("filter orders", "")
+        try:
+            assert len(audit_orders(cells.repartition(40)).collect()) == 600
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {i for job in tracker.getJobIdsForGroup("filter orders") for i in tracker.getJobInfo(job).stageIds}
+    assert sum(info.numTasks for info in map(tracker.getStageInfo, stages) if info) < 500
+
+
 def divergence(docs, least: int, top: int) -> set:
     documents, counts, groups = defaultdict(Counter), defaultdict(Counter), defaultdict(set)
     for lang, source, text in docs:

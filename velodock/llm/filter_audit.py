@@ -4,16 +4,16 @@ A filter that looks strict alone may remove nothing once others have run.  Each
 reduced to a mask with one bit per filter that it fails, and equal masks are counted, so the
 orders are worked out on at most ``2 ** filters`` mask cells however large the corpus is.
 
-The orders come from a recursive query.  It starts with every mask cell and no filter applied;
-each level extends the prefixes by a filter that they have not used, carries the bits of those
-applied, and says what the step does to each cell.  Orders that begin alike share their prefix.
+What a step does depends on its filter and on the set of filters before it, not on their order.
+So the cells are summed once for each filter and set, and each step of every order looks its sums
+up.  That takes the same few stages for any number of partitions.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velodock.session import shared_root
@@ -79,40 +79,22 @@ def failure_cells(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .groupBy(cell).agg(F.sum("documents").alias("documents")).where("documents > 0"))
 
 
-ORDERS = """
-WITH RECURSIVE steps (filter_order, applied, letter, mask, kept, removed, redundant, only_this) AS (
-    SELECT CAST('' AS STRING), 0, CAST('' AS STRING), mask, 1, 0, 0, 0
-    FROM (SELECT DISTINCT mask FROM {cells})
-    UNION ALL
-    SELECT concat(steps.filter_order, f.letter),
-           steps.applied | f.bit,
-           f.letter,
-           steps.mask,
-           IF(steps.mask & (steps.applied | f.bit) = 0, 1, 0),
-           IF(steps.mask & f.bit <> 0 AND steps.mask & steps.applied = 0, 1, 0),
-           IF(steps.mask & f.bit <> 0 AND steps.mask & steps.applied <> 0, 1, 0),
-           IF(steps.mask = f.bit, 1, 0)
-    FROM steps JOIN {filters} AS f ON steps.applied & f.bit = 0
-),
-prefixes AS (
-    SELECT part, filter_order AS prefix, letter,
-           sum(documents * kept) AS kept,
-           sum(documents * removed) AS removed,
-           sum(documents * redundant) AS redundant,
-           sum(documents * only_this) AS unique_fails,
-           sum(documents * removed * good) AS good_lost,
-           sum(documents * removed * toxic) AS toxic_lost
-    FROM steps JOIN {cells} USING (mask)
-    WHERE letter <> ''
-    GROUP BY part, filter_order, letter
-),
-orders AS (
-    SELECT DISTINCT filter_order FROM steps WHERE length(filter_order) = {filter_count}
-)
-SELECT part, filter_order, length(prefix) AS step, letter, kept, removed, redundant, unique_fails,
-       good_lost, toxic_lost, sum(removed) OVER (PARTITION BY part, letter) AS shapley
-FROM orders JOIN prefixes ON prefix = left(filter_order, length(prefix))
-"""
+def _unused(applied: Column, filters: Column) -> Column:
+    """Those of ``filters`` whose bit is not in ``applied``, one row each."""
+    return F.explode(F.filter(filters, lambda f: applied.bitwiseAND(f["bit"]) == 0)).alias("f")
+
+
+def _order_steps(spark: SparkSession, filters: Column, count: int) -> DataFrame:
+    """Each step of every order of the filters, with the bits of those applied before it."""
+    orders = spark.range(1).select(F.lit("").alias("filter_order"), F.lit(0).alias("applied"), F.lit(None).cast(
+        "array<struct<step: int, letter: string, applied: int>>").alias("steps"))
+    for step in range(1, count + 1):
+        this = F.array(F.struct(F.lit(step).alias("step"), F.col("f.letter").alias("letter"), "applied"))
+        orders = (orders.select("*", _unused(F.col("applied"), filters))
+                  .select(F.concat("filter_order", "f.letter").alias("filter_order"),
+                          F.col("applied").bitwiseOR(F.col("f.bit")).alias("applied"),
+                          (this if step == 1 else F.concat("steps", this)).alias("steps")))
+    return orders.select("filter_order", F.inline("steps"))
 
 
 def audit_orders(cells: DataFrame, letters: str = "ABCDE") -> DataFrame:
@@ -129,8 +111,21 @@ def audit_orders(cells: DataFrame, letters: str = "ABCDE") -> DataFrame:
 
     No cells give no rows.
     """
-    spark = cells.sparkSession
-    shared_root(spark)
-    filters = spark.createDataFrame([(letter, 1 << i) for i, letter in enumerate(letters)], "letter string, bit int")
-    # Read at every level of the recursion, so the few cells are stored first.
-    return spark.sql(ORDERS, cells=cells.checkpoint(), filters=filters, filter_count=len(letters))
+    filters = F.array(*[F.struct(F.lit(letter).alias("letter"), F.lit(1 << i).alias("bit"))
+                        for i, letter in enumerate(letters)])
+    mask, bit, applied = F.col("mask"), F.col("f.bit"), F.col("applied")
+    fails = mask.bitwiseAND(bit) != 0
+    gone = mask.bitwiseAND(applied) != 0  # removed by an earlier filter
+    total = lambda condition, *marks: F.sum(F.when(condition, reduce(
+        Column.__mul__, map(F.col, marks), F.col("documents"))).otherwise(0))
+    effects = (cells.select("*", F.explode(F.sequence(F.lit(0), F.lit((1 << len(letters)) - 1))).alias("applied"))
+               .select("*", _unused(applied, filters))
+               .groupBy("part", "f.letter", "applied")
+               .agg(total(~fails & ~gone).alias("kept"), total(fails & ~gone).alias("removed"),
+                    total(fails & gone).alias("redundant"), total(mask == bit).alias("unique_fails"),
+                    total(fails & ~gone, "good").alias("good_lost"), total(fails & ~gone, "toxic").alias("toxic_lost")))
+    steps = _order_steps(cells.sparkSession, filters, len(letters))
+    return (effects.join(F.broadcast(steps), ["letter", "applied"])
+            .select("part", "filter_order", "step", "letter", "kept", "removed", "redundant", "unique_fails",
+                    "good_lost", "toxic_lost",
+                    F.sum("removed").over(Window.partitionBy("part", "letter")).alias("shapley")))
