@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from velodock.plans.backfill import land
+from velodock.plans.backfill import backfill, land
 from velodock.sources.landing import classify_polls, landed_bodies, read_landing
 from velodock.sources.polls import REGISTRY_SOURCE
 from velodock.warehouse import Warehouse
@@ -71,3 +71,16 @@ def test_backfill_reads_what_it_landed_from_few_files(spark, logs_builder, tmp_p
     assert len(part.inputFiles()) == 2
     assert sorted(str(r.created_date) for r in part.collect()) == days[:2]
     assert read_landing(spark, warehouse.landing_path, ["2025-04-01"]).isEmpty()
+
+
+def test_backfill_checks_and_writes_rows_computed_already(spark, logs_builder, tmp_path, monkeypatch):
+    lg = logs_builder.feed(1, "a", "commune_rows", "1", None, "Paris")
+    lg.poll(1, "2025-03-01", "2025-03-01 05:00:00", [{"stationcode": "1"}])
+    lg.registry("2025-03-01", "2025-03-01 04:00:00", [{"code": "75056", "nom": "Paris"}])
+    tables = {}
+    monkeypatch.setattr("velodock.plans.backfill.check_tables", tables.update)
+    backfill(spark, lg.frames(spark), Warehouse(spark, str(tmp_path)))
+    assert len(tables) == 6
+    for table in tables.values():
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.startswith("Relation") and "\n" not in plan.strip()
