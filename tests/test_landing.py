@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from velodock.plans.backfill import backfill, land
-from velodock.sources.landing import classify_polls, landed_bodies, read_landing
+from velodock.sources.landing import classify_polls, landed_bodies, poll_kind, read_landing
 from velodock.sources.polls import REGISTRY_SOURCE
 from velodock.warehouse import Warehouse
 
@@ -27,6 +27,19 @@ def test_poll_kinds(spark, logs_builder):
     assert got[ids["junk"]] == "unparsable"
 
 
+def test_bodies_are_told_apart_in_one_reading(spark):
+    # Texts made up for the test; some close the array that a check puts around them.
+    kinds = {'[{"a": 1}]': "good", ' [ {"a": [1], "b": "]"} ]\n': "good", "[[]]": "good", '["]"]': "good", "[1]": "good",
+             "[ \n]": "empty_array", "[]": "empty_array", "7": "not_array", '{"a": [1]}': "not_array", "[1],[2]]": "unparsable",
+             "1,2]": "unparsable", "[1],2]": "unparsable", "[[1]": "unparsable", '[{"a": 1}': "unparsable", '["a]': "unparsable",
+             "[1], 0], [0]": "unparsable", "": "unparsable", "[1],0": "unparsable", "[1]]": "unparsable"}
+    polls = spark.createDataFrame([(200, text) for text in kinds], "http_status int, body string")
+    kind = polls.select("body", poll_kind().alias("kind"))
+    assert dict(map(tuple, kind.collect())) == kinds
+    good = polls.where(poll_kind() == "good")._jdf.queryExecution().optimizedPlan().toString()
+    assert "JsonArray(body" not in good  # the text alone is not read again to count its elements
+
+
 def test_latest_good_fetch_lands_and_copies_count_once(spark, logs_builder):
     lg = logs_builder.feed(1, "a", "commune_rows", "1", None, "Paris")
     first = lg.poll(1, "2025-03-01", "2025-03-01 05:00:00", [{"stationcode": "1"}])
